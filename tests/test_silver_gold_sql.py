@@ -1,0 +1,26 @@
+"""Silver and gold jobs against independent DuckDB statements."""
+
+from __future__ import annotations
+
+import pytest
+
+from pitwall.plans import gold, silver
+from pitwall.plans import sql as checks
+from tests.conftest import assert_matches_sql
+
+JOBS = {
+    "clean_laps": silver.clean_laps,
+    "clean_laps_round_key": silver.clean_laps_round_key,
+    "clean_laps_lenient": silver.clean_laps_lenient,
+    "quarantine_bad_laps": silver.quarantine_bad_laps,
+    "round_report": gold.round_report,
+    "driver_standings": gold.driver_standings,
+    "team_standings": gold.team_standings,
+}
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_job_matches_sql(spark, roots, name, scale):
+    root = roots[scale]
+    assert_matches_sql(JOBS[name](spark, root), checks.load(name), root)
