@@ -70,8 +70,9 @@ def _bad_columns(parsed: dict[str, Column]) -> Column:
     return F.filter(F.array(*flags), lambda x: x.isNotNull())
 
 
-def typed_laps(kept: DataFrame) -> DataFrame:
-    """Silver projection of first deliveries, plus ``_bad`` (array of bad columns)."""
+def typed_laps(kept: DataFrame, passthrough: tuple[str, ...] = ()) -> DataFrame:
+    """Silver projection of first deliveries, plus ``_bad`` (array of bad columns)
+    and any ``passthrough`` columns carried unchanged."""
     parsed = _required_parsed(kept)
     speeds = {c: nan_to_null(c) for c in SPEEDS}
     sectors_ok = [F.col(f"Sector{i}Time").isNotNull() for i in (1, 2, 3)]
@@ -116,7 +117,7 @@ def typed_laps(kept: DataFrame) -> DataFrame:
         "is_position_not_na": position.isNotNull(),
     }
     projected = [expr.alias(name) for name, expr in cols.items()]
-    return kept.select(*projected, _bad_columns(parsed).alias("_bad"))
+    return kept.select(*projected, _bad_columns(parsed).alias("_bad"), *passthrough)
 
 
 def failed_seasons(typed: DataFrame) -> DataFrame:
