@@ -81,3 +81,53 @@ def read_silver(spark: SparkSession, silver_root: str) -> DataFrame:
     return df.select(
         *[F.col(c).cast("long") if c == "season" else F.col(c) for c in C.SILVER_COLUMNS]
     )
+
+
+def upsert_silver(spark: SparkSession, root: str, watermark: int | None = None) -> DataFrame:
+    """Silver after merging rows landed after ``watermark`` into earlier silver.
+
+    Earlier silver is lenient silver over rows up to the watermark; by default
+    the watermark is the median ``row_order``, a single number.
+    """
+    from pitwall.operators.upsert import merge_silver
+
+    feed = read_lap_feed(spark, root)
+    if watermark is None:
+        watermark = int(feed.agg(F.percentile_approx("row_order", 0.5)).first()[0] or 0)
+    existing = C.clean_laps_lenient(feed.where(F.col("row_order") <= watermark))
+    return merge_silver(existing, feed, watermark)
+
+
+def run_upsert_silver(
+    spark: SparkSession, root: str, silver_root: str, state_root: str
+) -> int:
+    """Merge newly landed rows into stored silver and record the new watermark.
+
+    Silver here is partitioned by session, so only touched sessions are
+    replaced.  The watermark (greatest ``row_order`` merged) is written after
+    silver; a stop in between repeats the merge, which is idempotent.
+    Returns the new watermark.
+    """
+    from pitwall.operators.upsert import rows_of_sessions, touched_sessions
+
+    feed = read_lap_feed(spark, root)
+    try:
+        watermark = int(spark.read.parquet(state_root).agg(F.max("watermark")).first()[0])
+    except Exception:
+        watermark = -1
+    new_rows = feed.where(F.col("row_order") > watermark)
+    top = new_rows.agg(F.max("row_order")).first()[0]
+    if top is None:
+        return watermark
+    rebuilt = C.clean_laps_lenient(rows_of_sessions(feed, touched_sessions(new_rows)))
+    (
+        rebuilt.repartition("series", "season", "round_number", "session_type")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("series", "season", "round_number", "session_type")
+        .parquet(silver_root)
+    )
+    spark.range(1).select(F.lit(int(top)).cast("long").alias("watermark")).write.mode(
+        "overwrite"
+    ).parquet(state_root)
+    return int(top)
