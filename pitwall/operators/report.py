@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pitwall import SESSION_KEY
 from pitwall.functions.scoring import assign_points, classify_position, normalize_session_type
-from pitwall.operators.common import first_per_key, null_safe_join_condition
+from pitwall.operators.common import first_per_key
 
 REPORT_COLUMNS = [
     "series", "season", "round_number", "session_type", "event_name", "Driver",
@@ -38,11 +38,13 @@ def report_laps(silver: DataFrame) -> DataFrame:
 
 
 def car_sessions(laps: DataFrame) -> DataFrame:
-    """One row per session and car number: its last lap and its best lap time.
+    """One row per session and car number: last lap, best lap time, and the
+    (driver, team) combinations the number ran under in that session.
 
     The last lap is the greatest ``Time`` (null last), ties to the least
-    ``row_order``.  Both come from one partially aggregated ``groupBy``, so a
-    car with very many rows is reduced before the shuffle.
+    ``row_order``.  Everything later in the report is derived from this one
+    partially aggregated ``groupBy``, so the laps are shuffled once and a car
+    with very many rows is reduced before the shuffle.
     """
     last_key = F.struct(
         F.col("Time").isNotNull(), F.col("Time"), (-F.col("row_order"))
@@ -53,52 +55,62 @@ def car_sessions(laps: DataFrame) -> DataFrame:
     agg = laps.groupBy(*SESSION_KEY, "DriverNumber").agg(
         F.max_by(last_row, last_key).alias("last"),
         F.min("LapTime").alias("PersonalBest"),
+        F.collect_set(F.struct("Driver", "Team")).alias("combos"),
     )
     return agg.select(
-        *SESSION_KEY, "DriverNumber", "PersonalBest",
+        *SESSION_KEY, "DriverNumber", "PersonalBest", "combos",
         *[F.col(f"last.{c}").alias(c) for c in
           ("Driver", "Team", "LapNumber", "Time", "Position", "event_name", "row_order")],
     )
 
 
-def fastest_lap_holders(cars: DataFrame) -> DataFrame:
-    """Per session, the number with the least best lap (lower number on ties).
-
-    Sessions with no timed lap have no holder.
-    """
-    timed = cars.where(F.col("PersonalBest").isNotNull())
-    best = timed.groupBy(*SESSION_KEY).agg(
-        F.min_by("DriverNumber", F.struct("PersonalBest", "DriverNumber")).alias("fastest")
-    )
-    return best
-
-
-def roster(laps: DataFrame) -> DataFrame:
+def roster(cars: DataFrame) -> DataFrame:
     """Distinct (Driver, DriverNumber, Team) per series, season and session type."""
-    return laps.select("series", "season", "session_type", *ROSTER_KEY).distinct()
+    return cars.select(
+        "series", "season", "session_type", "DriverNumber", F.explode("combos").alias("c")
+    ).select(
+        "series", "season", "session_type", F.col("c.Driver").alias("Driver"),
+        "DriverNumber", F.col("c.Team").alias("Team"),
+    ).distinct()
 
 
-def missing_entries(cars: DataFrame, roster_df: DataFrame) -> DataFrame:
+def filler_rows(cars: DataFrame, roster_df: DataFrame) -> DataFrame:
     """Roster entries absent from a session's last laps, as filler rows.
 
-    The session list is joined to the roster of its season and type; the
-    result has one row per (session, roster entry), the size of the report
-    itself.  Entries equal to a last-lap row on all three roster fields (nulls
-    equal) are removed with an anti join.
+    Each session is joined to the roster of its season and type (one row per
+    session and roster entry: the size of the report itself), then to the
+    car's own session row by number.  An entry is absent unless that row has
+    the same driver and team (nulls equal).  The same join brings the
+    number's best lap time in the session.
     """
     sessions = cars.groupBy(*SESSION_KEY).agg(
         F.min_by("event_name", F.struct(F.col("DriverNumber").isNull(), "DriverNumber"))
         .alias("event_name")
     )
     candidates = sessions.join(roster_df, ["series", "season", "session_type"])
-    present = cars.select(*SESSION_KEY, *ROSTER_KEY)
-    cond = null_safe_join_condition(candidates, present, [*SESSION_KEY, *ROSTER_KEY])
-    missing = candidates.join(present, cond, "left_anti")
+    own = cars.select(
+        *[F.col(c).alias(f"_o_{c}") for c in SESSION_KEY],
+        F.col("DriverNumber").alias("_o_num"), F.col("Driver").alias("_d"),
+        F.col("Team").alias("_t"), F.col("PersonalBest"),
+    )
+    cond = [F.col(c) == F.col(f"_o_{c}") for c in SESSION_KEY] + [
+        F.col("DriverNumber").eqNullSafe(F.col("_o_num"))
+    ]
+    joined = candidates.join(own, cond, "left").withColumn(
+        "_has_row", F.col("_o_season").isNotNull()
+    )
+    present = (
+        F.col("_has_row")
+        & F.col("_d").eqNullSafe(F.col("Driver"))
+        & F.col("_t").eqNullSafe(F.col("Team"))
+    )
+    missing = joined.where(~present)
     return missing.select(
         *SESSION_KEY, *ROSTER_KEY, "event_name",
         F.lit(0).cast("long").alias("LapNumber"),
         F.lit(None).cast("long").alias("Time"),
         F.lit(None).cast("double").alias("Position"),
+        "PersonalBest",
     )
 
 
@@ -107,32 +119,29 @@ def round_report(silver: DataFrame) -> DataFrame:
 
     Columns are :data:`REPORT_COLUMNS`.  ``report_rank`` orders a session by
     place (unplaced as 100), then ``Time`` descending (latest retirement first,
-    filler rows last), then number, team and driver.
+    filler rows last), then number, team and driver.  The fastest-lap holder
+    and the rank come from two windows over the same session partitioning.
     """
-    laps = report_laps(silver)
-    cars = car_sessions(laps)
-    fillers = missing_entries(cars, roster(laps))
+    cars = car_sessions(report_laps(silver))
     rows = cars.select(
         *SESSION_KEY, *ROSTER_KEY, "event_name", F.col("LapNumber").cast("long"),
-        "Time", "Position",
-    ).unionByName(fillers)
-
-    best = cars.select(*SESSION_KEY, "DriverNumber", "PersonalBest")
-    holders = fastest_lap_holders(cars)
-    rows = (
-        rows.join(best, [*SESSION_KEY, "DriverNumber"], "left")
-        .join(holders, SESSION_KEY, "left")
-    )
+        "Time", "Position", "PersonalBest",
+    ).unionByName(filler_rows(cars, roster(cars)))
     place = F.col("Position").cast("long")
+    session = Window.partitionBy(*SESSION_KEY)
+    fastest = F.min_by(
+        "DriverNumber",
+        F.when(F.col("PersonalBest").isNotNull(), F.struct("PersonalBest", "DriverNumber")),
+    ).over(session)
     rows = rows.select(
         *SESSION_KEY, "event_name", *ROSTER_KEY, "LapNumber", "Time",
         place.alias("_place"),
         classify_position(place, F.col("PersonalBest")).alias("Position"),
         assign_points(place, F.col("session_type")).alias("Points"),
         "PersonalBest",
-        F.coalesce(F.col("fastest") == F.col("DriverNumber"), F.lit(False)).alias("IsFastestLap"),
+        F.coalesce(fastest == F.col("DriverNumber"), F.lit(False)).alias("IsFastestLap"),
     )
-    w = Window.partitionBy(*SESSION_KEY).orderBy(
+    w = session.orderBy(
         F.coalesce(F.col("_place"), F.lit(100)),
         F.desc_nulls_last("Time"),
         F.asc_nulls_last("DriverNumber"),
