@@ -80,10 +80,11 @@ def place_samples(samples: DataFrame, spans: DataFrame, keep_outside: bool = Fal
         s["SessionTime"] <= binned["LapEndTime"],
     ]
     joined = s.join(binned, cond, "left" if keep_outside else "inner").select(
-        s["*"], binned["LapNumber"], binned["LapStartTime"], binned["LapEndTime"]
+        s["*"], binned["LapNumber"], binned["LapStartTime"], binned["LapEndTime"],
+        binned["LapStartTime"].isNotNull().alias("on_lap"),
     )
     w = Window.partitionBy(*CAR_KEY, "_bin", "SessionTime").orderBy(
-        F.asc_nulls_last("LapNumber")
+        F.desc("on_lap"), F.asc_nulls_last("LapNumber")
     )
     return joined.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "_bin")
 
@@ -190,7 +191,7 @@ def telemetry_coverage(placed_all: DataFrame, spans: DataFrame) -> DataFrame:
     tel = placed_all.groupBy(*CAR_KEY).agg(
         F.countDistinct("LapNumber").cast("long").alias("laps_with_samples"),
         F.count(F.lit(1)).cast("long").alias("samples"),
-        F.count_if(F.col("LapNumber").isNull()).cast("long").alias("outside_samples"),
+        F.count_if(~F.col("on_lap")).cast("long").alias("outside_samples"),
     )
     laps = spans.where(F.col("DriverNumber").isNotNull()).groupBy(*CAR_KEY).agg(
         F.count(F.lit(1)).cast("long").alias("laps")
