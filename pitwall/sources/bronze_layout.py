@@ -3,20 +3,35 @@
 Older loads wrote ``season=YYYY/round=NN/laps.parquet`` (races) and
 ``.../sprint_laps.parquet`` (sprints), and not every file has every column.
 The folder names are not read as columns (the files carry their own
-``season`` and ``round_number``); files are matched by name suffix and their
-columns are unioned by name, missing ones read as null.
+``season`` and ``round_number``); files are matched by name suffix, their
+columns are unioned by name, and declared columns that no file has are
+added as nulls.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from pitwall.schemas import LAP_FEED_SCHEMA
 
-def read_bronze_layout(spark: SparkSession, root: str, suffix: str = "laps.parquet") -> DataFrame:
+
+def read_bronze_layout(
+    spark: SparkSession, root: str, suffix: str = "laps.parquet",
+    schema: T.StructType = LAP_FEED_SCHEMA,
+) -> DataFrame:
     """Every file under ``root`` whose name ends with ``suffix``, unioned by name."""
-    return (
+    df = (
         spark.read.option("recursiveFileLookup", "true")
         .option("pathGlobFilter", f"*{suffix}")
         .option("mergeSchema", "true")
         .parquet(root)
     )
+    present = set(df.columns)
+    cols = [
+        F.col(f.name).cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType).alias(f.name)
+        for f in schema.fields
+    ]
+    extra = [F.col(c) for c in df.columns if c not in {f.name for f in schema.fields}]
+    return df.select(*cols, *extra)
