@@ -27,6 +27,8 @@ def parse_decimal(c: Column | str) -> Column:
     Anything else, including null, gives null.
     """
     s = strip_text(_col(c).cast("string"))
+    # try_cast gives null for text that is not a number; the pattern then
+    # rules out forms such as exponents, infinities and NaN that it accepts.
     return F.when(s.rlike(DECIMAL_PATTERN), s.try_cast("double"))
 
 

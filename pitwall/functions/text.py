@@ -13,7 +13,12 @@ WHITESPACE_CLASS = (
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
 
-_EDGES = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
+# The same characters as a plain set, for Spark's character-set trim.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r \x1c\x1d\x1e\x1f\x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def _col(c: Column | str) -> Column:
@@ -23,10 +28,11 @@ def _col(c: Column | str) -> Column:
 def strip_text(c: Column | str) -> Column:
     """Remove leading and trailing white space; null stays null.
 
-    Spark's ``trim`` only removes the space character, so feed text padded
-    with tabs, newlines or no-break spaces needs a regular expression.
+    Spark's one-argument ``trim`` only removes the space character; feed text
+    is also padded with tabs, newlines and no-break spaces, so the full set of
+    white-space characters is trimmed (a character-set trim, no regex).
     """
-    return F.regexp_replace(_col(c), _EDGES, "")
+    return F.trim(_col(c), F.lit(WHITESPACE_CHARS))
 
 
 def clean_text(c: Column | str) -> Column:

@@ -59,25 +59,34 @@ def first_deliveries(feed: DataFrame, round_key: bool = False) -> DataFrame:
     return kept
 
 
-def _required_parsed(df: DataFrame) -> dict[str, Column]:
+def _required_parsed(df: DataFrame) -> DataFrame:
+    """Add ``_p_<name>`` with each required number read as long.
+
+    Done in its own projection so each text column is stripped and parsed
+    once per row; later expressions refer to the parsed columns.
+    """
     types = dict(df.dtypes)
-    return {c: decimal_to_long(c, types.get(c, "string")) for c in REQUIRED_NUMBERS}
+    return df.select(
+        "*", *[decimal_to_long(c, types.get(c, "string")).alias(f"_p_{c}") for c in REQUIRED_NUMBERS]
+    )
 
 
-def _bad_columns(parsed: dict[str, Column]) -> Column:
+def _bad_columns() -> Column:
     """Names of required columns that did not parse, in their fixed order."""
-    flags = [F.when(parsed[c].isNull(), F.lit(c)) for c in REQUIRED_NUMBERS]
+    flags = [F.when(F.col(f"_p_{c}").isNull(), F.lit(c)) for c in REQUIRED_NUMBERS]
     return F.filter(F.array(*flags), lambda x: x.isNotNull())
 
 
 def typed_laps(kept: DataFrame, passthrough: tuple[str, ...] = ()) -> DataFrame:
     """Silver projection of first deliveries, plus ``_bad`` (array of bad columns)
     and any ``passthrough`` columns carried unchanged."""
-    parsed = _required_parsed(kept)
-    speeds = {c: nan_to_null(c) for c in SPEEDS}
+    staged = _required_parsed(kept).select(
+        "*", *[nan_to_null(c).alias(f"_n_{c}") for c in [*SPEEDS, "Position"]]
+    )
+    speeds = {c: F.col(f"_n_{c}") for c in SPEEDS}
     sectors_ok = [F.col(f"Sector{i}Time").isNotNull() for i in (1, 2, 3)]
     speed_ok = [speeds[c].isNotNull() for c in SPEEDS]
-    position = nan_to_null("Position")
+    position = F.col("_n_Position")
     cols = {
         "row_order": F.col("row_order"),
         "series": F.col("series"),
@@ -87,10 +96,10 @@ def typed_laps(kept: DataFrame, passthrough: tuple[str, ...] = ()) -> DataFrame:
         "session_type": F.col("_st"),
         "Time": F.col("Time"),
         "Driver": clean_text("Driver"),
-        "DriverNumber": parsed["DriverNumber"],
+        "DriverNumber": F.col("_p_DriverNumber"),
         "LapTime": F.col("LapTime"),
-        "LapNumber": parsed["LapNumber"],
-        "Stint": parsed["Stint"],
+        "LapNumber": F.col("_p_LapNumber"),
+        "Stint": F.col("_p_Stint"),
         "PitOutTime": F.col("PitOutTime"),
         "PitInTime": F.col("PitInTime"),
         "Sector1Time": F.col("Sector1Time"),
@@ -99,10 +108,10 @@ def typed_laps(kept: DataFrame, passthrough: tuple[str, ...] = ()) -> DataFrame:
         **speeds,
         "IsPersonalBest": F.col("IsPersonalBest").cast("boolean"),
         "Compound": clean_text("Compound"),
-        "TyreLife": parsed["TyreLife"],
+        "TyreLife": F.col("_p_TyreLife"),
         "FreshTyre": F.col("FreshTyre").cast("boolean"),
         "Team": strip_text("Team"),
-        "TrackStatus": parsed["TrackStatus"],
+        "TrackStatus": F.col("_p_TrackStatus"),
         "Position": position,
         "source": F.col("source") if "source" in kept.columns else F.lit(None).cast("string"),
         "is_LapTime_not_na": F.col("LapTime").isNotNull(),
@@ -113,11 +122,11 @@ def typed_laps(kept: DataFrame, passthrough: tuple[str, ...] = ()) -> DataFrame:
         "is_s3_notna": sectors_ok[2],
         "is_sector_complete": sectors_ok[0] & sectors_ok[1] & sectors_ok[2],
         "is_speed_complete": speed_ok[0] & speed_ok[1] & speed_ok[2] & speed_ok[3],
-        "is_green_flag": F.coalesce(parsed["TrackStatus"] == 1, F.lit(False)),
+        "is_green_flag": F.coalesce(F.col("_p_TrackStatus") == 1, F.lit(False)),
         "is_position_not_na": position.isNotNull(),
     }
     projected = [expr.alias(name) for name, expr in cols.items()]
-    return kept.select(*projected, _bad_columns(parsed).alias("_bad"), *passthrough)
+    return staged.select(*projected, _bad_columns().alias("_bad"), *passthrough)
 
 
 def failed_seasons(typed: DataFrame) -> DataFrame:

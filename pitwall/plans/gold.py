@@ -112,4 +112,6 @@ def write_gold(
     exports.write_team_standings(teams, f"{base}/team_standings", f"{base}/team_standings_json")
     exports.write_standings_csv(drivers, f"{base}/standings_csv")
     docs = S.leader_documents(drivers, title, tagline, now)
+    if docs.isEmpty():
+        raise ValueError("no standings to publish: every season failed cleaning or has no laps")
     exports.write_leader_documents(docs, f"{base}/leader")
