@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pitwall import SESSION_KEY
 from pitwall.functions.scoring import assign_points, classify_position, normalize_session_type
 from pitwall.operators.common import first_per_key
+from pitwall.session import materialize
 
 REPORT_COLUMNS = [
     "series", "season", "round_number", "session_type", "event_name", "Driver",
@@ -122,7 +123,9 @@ def round_report(silver: DataFrame) -> DataFrame:
     filler rows last), then number, team and driver.  The fastest-lap holder
     and the rank come from two windows over the same session partitioning.
     """
-    cars = car_sessions(report_laps(silver))
+    # One row per car and session, read by four branches below: checkpoint it
+    # once (about one row per seventy laps) instead of recomputing the laps.
+    cars = materialize(car_sessions(report_laps(silver)))
     rows = cars.select(
         *SESSION_KEY, *ROSTER_KEY, "event_name", F.col("LapNumber").cast("long"),
         "Time", "Position", "PersonalBest",

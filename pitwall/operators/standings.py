@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pitwall import SEASON_KEY
 from pitwall.functions.timeparse import clock_literal
+from pitwall.session import materialize
 
 DRIVER_STANDINGS_COLUMNS = [
     "series", "season", "DriverNumber", "Driver", "Team", "Points", "standing_rank",
@@ -107,11 +108,12 @@ def standings_progression(report: DataFrame) -> DataFrame:
     season's rounds with its numbers: its size is the output size.
     """
     rep = report.where(F.col("DriverNumber").isNotNull())
-    per_round = rep.groupBy(*SEASON_KEY, "round_number", "DriverNumber").agg(
+    # Points per car and round feed three branches; checkpoint the small table.
+    per_round = materialize(rep.groupBy(*SEASON_KEY, "round_number", "DriverNumber").agg(
         F.sum("Points").cast("long").alias("pts")
-    )
-    rounds = rep.select(*SEASON_KEY, "round_number").distinct()
-    numbers = rep.select(*SEASON_KEY, "DriverNumber").distinct()
+    ))
+    rounds = per_round.select(*SEASON_KEY, "round_number").distinct()
+    numbers = per_round.select(*SEASON_KEY, "DriverNumber").distinct()
     grid = rounds.join(numbers, SEASON_KEY)
     full = grid.join(per_round, [*SEASON_KEY, "round_number", "DriverNumber"], "left")
     cum_w = (
@@ -189,6 +191,7 @@ def title_contention(progression: DataFrame, calendar: DataFrame) -> DataFrame:
     season's calendar rounds and taking a reverse running sum, so no pair of
     rounds is ever formed.
     """
+    progression = materialize(progression)
     cal = (
         calendar.where(~F.col("is_testing") & F.col("RoundNumber").isNotNull())
         .groupBy("series", "season", F.col("RoundNumber").alias("round_number"))

@@ -32,12 +32,13 @@ DRS_OPEN = (10, 12, 14)
 def clean_samples(telemetry: DataFrame) -> DataFrame:
     """One row per car sample; re-sent copies once and NaN speed as null.
 
-    Copies share (session, car, SessionTime) and are equal in every column,
-    so any one of them may be kept; ``dropDuplicates`` aggregates partially
-    before its shuffle.
+    Rows that share (session, car, SessionTime) are exact copies, so a plain
+    ``distinct`` over the columns removes them: a hash aggregate with no
+    buffers that collapses copies before its shuffle, cheaper than keeping a
+    first value per key.
     """
-    return telemetry.dropDuplicates(SAMPLE_KEY).withColumn("Speed", nan_to_null("Speed")).select(
-        *TELEMETRY_COLUMNS
+    return telemetry.select(*TELEMETRY_COLUMNS).distinct().withColumn(
+        "Speed", nan_to_null("Speed")
     )
 
 

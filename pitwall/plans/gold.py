@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pitwall.operators import clean as C
 from pitwall.operators import standings as S
 from pitwall.operators.report import round_report as _round_report
+from pitwall.session import materialize
 from pitwall.sinks import exports
 from pitwall.sources.tables import read_calendar, read_lap_feed
 
@@ -102,7 +103,7 @@ def write_gold(
     ``silver`` is rebuilt whole, since a new round can change earlier reports.
     """
     base = gold_root.rstrip("/")
-    report = _round_report(silver)
+    report = materialize(_round_report(silver))
     exports.write_reports(report, f"{base}/reports", f"{base}/report_json")
     drivers = S.driver_standings(report)
     teams = S.team_standings(drivers)

@@ -30,6 +30,7 @@ def build_session(
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
@@ -39,7 +40,12 @@ def build_session(
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``."""
+    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
+
+    A cluster must name one (executors on other machines read it back).  A
+    local-mode session runs on one machine, so when it names none a fresh
+    folder of its own is created and recorded in the session.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
@@ -48,9 +54,14 @@ def checkpoint_root(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a shared folder for job state"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; name a shared folder for job state"
+            )
+        import tempfile
+
+        configured = tempfile.mkdtemp(prefix="pitwall-checkpoint-")
+        spark.conf.set("spark.checkpoint.dir", configured)
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
@@ -58,7 +69,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage with a reliable checkpoint in the shared checkpoint folder.
 
-    Used where a plan reads a table that the same job is about to rewrite.
+    Used where a plan reads a table that the same job is about to rewrite, and
+    where a small aggregate feeds several branches of one plan (each branch
+    would otherwise recompute everything upstream of it).  Unlike a cache, a
+    reliable checkpoint survives the loss of the executors that computed it.
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
