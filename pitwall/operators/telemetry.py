@@ -42,6 +42,15 @@ def clean_samples(telemetry: DataFrame) -> DataFrame:
     )
 
 
+def samples_with_copies(telemetry: DataFrame) -> DataFrame:
+    """Telemetry with NaN speed as null and re-sent copies still present.
+
+    For :func:`place_samples`, whose per-sample window keeps one row per
+    sample anyway, so copies are removed there without a shuffle of their own.
+    """
+    return telemetry.select(*TELEMETRY_COLUMNS).withColumn("Speed", nan_to_null("Speed"))
+
+
 def lap_spans(feed: DataFrame) -> DataFrame:
     """Each lap's time span: first delivery per session, car and lap number.
 
@@ -69,7 +78,9 @@ def place_samples(samples: DataFrame, spans: DataFrame, keep_outside: bool = Fal
 
     A sample belongs to a lap when ``LapStartTime <= SessionTime <= Time``;
     if two laps match, the smaller lap number wins.  With ``keep_outside``
-    samples on no lap are kept with null lap columns.
+    samples on no lap are kept with null lap columns.  Exactly one row per
+    sample key comes out, so re-sent copies in ``samples`` are removed by the
+    same window that picks the lap.
     """
     binned = spans.where(F.col("DriverNumber").isNotNull()).select(
         *CAR_KEY, "LapNumber", "lap_key", "LapStartTime", F.col("Time").alias("LapEndTime"),

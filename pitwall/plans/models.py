@@ -48,7 +48,7 @@ def telemetry_anomalies(spark: SparkSession, root: str) -> DataFrame:
 
 def lap_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Driving-style clusters of laps with telemetry."""
-    samples = T.clean_samples(read_telemetry(spark, root))
+    samples = T.samples_with_copies(read_telemetry(spark, root))
     placed = T.place_samples(samples, T.lap_spans(read_lap_feed(spark, root)))
     summary = T.lap_telemetry_summary(placed)
     gears = placed.groupBy(*T.CAR_KEY, "LapNumber").agg(F.avg("nGear").alias("mean_gear"))
