@@ -82,8 +82,14 @@ def title_contention(spark: SparkSession, root: str) -> DataFrame:
 
 
 def standings_with_fallback(spark: SparkSession, root: str, stored: DataFrame) -> DataFrame:
-    """Stored standings where a season has them, else rebuilt from the laps."""
-    return S.standings_or_rebuild(stored, driver_standings(spark, root))
+    """Stored standings where a season has them, else rebuilt from the laps.
+
+    Fails when there is nothing to publish at all.
+    """
+    result = S.standings_or_rebuild(stored, driver_standings(spark, root))
+    if result.isEmpty():
+        raise ValueError("no standings: nothing stored and nothing to rebuild from")
+    return result
 
 
 def write_gold(

@@ -90,6 +90,8 @@ def run_ingest(
     """
     calendar = read_calendar(spark, root)
     feed = read_lap_feed(spark, root)
+    if I.completed_schedule(calendar, as_of).isEmpty():
+        raise IngestFailed("the calendar has no completed round by the run clock")
     bronze = read_bronze(spark, bronze_root)
     if backfill:
         plan = I.pending_rounds(calendar, feed, bronze, as_of)
