@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pitwall import SEASON_KEY
 from pitwall.functions.numbers import decimal_to_long, nan_to_null
 from pitwall.functions.text import clean_text, strip_text
-from pitwall.operators.common import first_per_key
+from pitwall.operators.common import first_per_key, require_columns
 
 REQUIRED_NUMBERS = ["DriverNumber", "LapNumber", "Stint", "TyreLife", "TrackStatus"]
 
@@ -42,6 +42,14 @@ def _with_clean_type(feed: DataFrame) -> DataFrame:
     return feed.withColumn("_st", clean_text("session_type"))
 
 
+FEED_COLUMNS_NEEDED = [
+    "row_order", "series", "season", "round_number", "event_name", "session_type", "Time",
+    "Driver", "DriverNumber", "LapTime", "LapNumber", "Stint", "PitOutTime", "PitInTime",
+    "Sector1Time", "Sector2Time", "Sector3Time", "SpeedI1", "SpeedI2", "SpeedFL", "SpeedST",
+    "IsPersonalBest", "Compound", "TyreLife", "FreshTyre", "Team", "TrackStatus", "Position",
+]
+
+
 def first_deliveries(feed: DataFrame, round_key: bool = False) -> DataFrame:
     """Feed rows that are the first delivery of their lap.
 
@@ -51,7 +59,7 @@ def first_deliveries(feed: DataFrame, round_key: bool = False) -> DataFrame:
     row of the same driver and lap number (null types last), then the least
     ``row_order``.
     """
-    df = _with_clean_type(feed)
+    df = _with_clean_type(require_columns(feed, FEED_COLUMNS_NEEDED))
     if round_key:
         kept = first_per_key(df, ROUND_REPEAT_KEY, [F.asc_nulls_last("_st"), "row_order"])
     else:

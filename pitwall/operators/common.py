@@ -52,3 +52,47 @@ def null_safe_join_condition(left: DataFrame, right: DataFrame, cols: Sequence[s
         term = left[c].eqNullSafe(right[c])
         cond = term if cond is None else cond & term
     return cond
+
+
+class MissingColumns(ValueError):
+    """Raised when an input lacks columns a job needs."""
+
+
+def require_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Fail early when ``df`` lacks any of ``columns``.
+
+    Spark's ``drop`` ignores unknown names, so a renamed feed column would
+    otherwise go unnoticed until a later step.
+    """
+    missing = [c for c in columns if c not in df.columns]
+    if missing:
+        raise MissingColumns(f"missing columns: {', '.join(missing)}")
+    return df
+
+
+def union_by_name(*frames: DataFrame) -> DataFrame:
+    """Union all rows by column name; columns a frame lacks become null."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
+def filter_laps(
+    df: DataFrame, round_number: int | None = None, session_type: str | None = None,
+    driver: str | None = None,
+) -> DataFrame:
+    """Laps of one round, one session type and/or one driver code."""
+    cond = F.lit(True)
+    if round_number is not None:
+        cond = cond & (F.col("round_number") == round_number)
+    if session_type is not None:
+        cond = cond & (F.col("session_type") == session_type)
+    if driver is not None:
+        cond = cond & (F.col("Driver") == driver)
+    return df.where(cond)
+
+
+def session_list(df: DataFrame) -> DataFrame:
+    """Distinct sessions present in ``df``."""
+    return df.select(*SESSION_KEY).distinct()

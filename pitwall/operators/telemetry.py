@@ -63,7 +63,7 @@ def lap_spans(feed: DataFrame) -> DataFrame:
         clean_text("session_type").alias("session_type"),
         decimal_to_long("DriverNumber", types["DriverNumber"]).alias("DriverNumber"),
         F.col("LapNumber").alias("lap_key"),
-        "LapStartTime", "Time", "LapTime", "row_order",
+        "LapStartTime", "Time", "LapTime", "IsPersonalBest", "row_order",
     )
     kept = first_per_key(df, [*CAR_KEY, "lap_key"], ["row_order"])
     return kept.withColumn("LapNumber", truncate_to_long("lap_key"))
@@ -101,9 +101,15 @@ def place_samples(samples: DataFrame, spans: DataFrame, keep_outside: bool = Fal
     return joined.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "_bin")
 
 
-def fastest_laps(spans: DataFrame) -> DataFrame:
-    """Each session and car's fastest lap: least lap time, then lap number."""
+def fastest_laps(spans: DataFrame, personal_best_only: bool = False) -> DataFrame:
+    """Each session and car's fastest lap: least lap time, then lap number.
+
+    With ``personal_best_only`` only laps the feed flagged as personal bests
+    are candidates (``spans`` must then carry ``IsPersonalBest``).
+    """
     timed = spans.where(F.col("LapTime").isNotNull() & F.col("DriverNumber").isNotNull())
+    if personal_best_only:
+        timed = timed.where(F.col("IsPersonalBest"))
     best = timed.groupBy(*CAR_KEY).agg(
         F.min_by(
             F.struct("LapNumber", "LapStartTime", "Time", "LapTime"),

@@ -96,6 +96,14 @@ def write_team_standings(teams: DataFrame, parquet_root: str, json_root: str) ->
     write_partitioned(docs, json_root, SEASON_KEY, fmt="text")
 
 
+def write_csv(df: DataFrame, path: str, partition_cols: Sequence[str] = ()) -> None:
+    """A table as CSV with a header; null as an empty field."""
+    writer = df.write.mode("overwrite").option("header", "true").option("nullValue", "")
+    if partition_cols:
+        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols)
+    writer.csv(path)
+
+
 CSV_COLUMNS = ["index", "DriverNumber", "Points", "Driver", "Team", "season", "series"]
 
 
