@@ -151,10 +151,12 @@ def speed_trace(samples: DataFrame, spans: DataFrame) -> DataFrame:
 def speed_trace_delta(trace: DataFrame) -> DataFrame:
     """Time lost or gained along the lap against the session's fastest car.
 
-    The reference trace is merged with every other car's trace by distance
-    inside one session window; the reference samples just below and above
-    each distance come from ``last``/``first`` with ``ignorenulls``, and the
-    elapsed time is interpolated linearly between them.
+    The fastest car's trace (``ref_driver``) is merged with every other car's
+    trace by distance inside one session window; its samples just below and
+    above each distance come from ``last``/``first`` with ``ignorenulls``, and
+    the elapsed time is interpolated linearly between them.  A session window
+    holds one lap per car (the fastest), so it is bounded by grid x samples
+    per lap.
     """
     cars = trace.groupBy(*CAR_KEY).agg(F.min("LapTime").alias("lt"))
     ref = cars.groupBy(*SESSION_KEY).agg(
