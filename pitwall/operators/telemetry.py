@@ -226,20 +226,48 @@ def telemetry_coverage(placed_all: DataFrame, spans: DataFrame) -> DataFrame:
     )
 
 
-def telemetry_segments(samples: DataFrame, gap_ns: int = 2_000_000_000) -> DataFrame:
-    """Continuous recording segments split where samples stop for over ``gap_ns``."""
-    w = Window.partitionBy(*CAR_KEY).orderBy("SessionTime")
-    prev = F.lag("SessionTime").over(w)
-    marked = samples.select(*CAR_KEY, "SessionTime").withColumn(
-        "_new", F.when(prev.isNull() | (F.col("SessionTime") - prev > gap_ns), 1).otherwise(0)
+RUN_BIN_NS = 60 * 1_000_000_000
+
+
+def _binned(df: DataFrame, bin_ns: int) -> DataFrame:
+    return df.withColumn("_bin", F.floor(F.col("SessionTime") / F.lit(bin_ns)))
+
+
+def telemetry_segments(
+    samples: DataFrame, gap_ns: int = 2_000_000_000, bin_ns: int = RUN_BIN_NS
+) -> DataFrame:
+    """Continuous recording segments split where samples stop for over ``gap_ns``.
+
+    A window over a whole car's session would put a hot car in one task, so
+    samples are split into fixed time bins and shuffled once, by (session,
+    car, bin).  Inside a bin, ``lag`` finds the gaps and cuts the bin into
+    runs, which are summarised (start, end, samples) without another
+    shuffle.  Runs are few (about one per bin), and a window over a car's
+    runs joins consecutive runs less than ``gap_ns`` apart into segments.
+    """
+    b = _binned(samples.select(*CAR_KEY, "SessionTime"), bin_ns)
+    inner = Window.partitionBy(*CAR_KEY, "_bin").orderBy("SessionTime")
+    prev = F.lag("SessionTime").over(inner)
+    cut = b.withColumn(
+        "_cut", F.when(prev.isNull() | (F.col("SessionTime") - prev > gap_ns), 1).otherwise(0)
+    ).withColumn("_run", F.sum("_cut").over(inner.rowsBetween(Window.unboundedPreceding, 0)))
+    runs = cut.groupBy(*CAR_KEY, "_bin", "_run").agg(
+        F.min("SessionTime").alias("start_ns"),
+        F.max("SessionTime").alias("end_ns"),
+        F.count(F.lit(1)).alias("n"),
     )
-    seg = marked.withColumn(
-        "segment_no", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("long")
+    across = Window.partitionBy(*CAR_KEY).orderBy("start_ns")
+    prev_end = F.lag("end_ns").over(across)
+    seg = runs.withColumn(
+        "_new", F.when(prev_end.isNull() | (F.col("start_ns") - prev_end > gap_ns), 1).otherwise(0)
+    ).withColumn(
+        "segment_no",
+        F.sum("_new").over(across.rowsBetween(Window.unboundedPreceding, 0)).cast("long"),
     )
     return seg.groupBy(*CAR_KEY, "segment_no").agg(
-        F.min("SessionTime").alias("start_ns"),
-        F.max("SessionTime").alias("end_ns"),
-        F.count(F.lit(1)).cast("long").alias("samples"),
+        F.min("start_ns").alias("start_ns"),
+        F.max("end_ns").alias("end_ns"),
+        F.sum("n").cast("long").alias("samples"),
     )
 
 
@@ -267,22 +295,49 @@ def top_speed(samples: DataFrame) -> DataFrame:
     return agg.withColumn("speed_rank", F.row_number().over(w).cast("long"))
 
 
-def drs_usage(samples: DataFrame, max_gap_ns: int = 1_000_000_000) -> DataFrame:
-    """Time with the flap open and number of openings, per session and car."""
-    w = Window.partitionBy(*CAR_KEY).orderBy("SessionTime")
+def drs_usage(
+    samples: DataFrame, max_gap_ns: int = 1_000_000_000, bin_ns: int = RUN_BIN_NS
+) -> DataFrame:
+    """Time with the flap open and number of openings, per session and car.
+
+    Each sample opens an interval to the next one; it counts when the flap is
+    open and the interval is at most ``max_gap_ns``.  Samples are shuffled
+    once by (session, car, time bin); pairs inside a bin are summed there,
+    and each bin keeps only its first and last sample, so the pairs that
+    cross bin edges are settled on a table of one row per bin.
+    """
     is_open = F.col("DRS").isin(*DRS_OPEN)
-    df = samples.select(*CAR_KEY, "SessionTime", is_open.alias("_open")).select(
-        *CAR_KEY, "_open",
-        (F.lead("SessionTime").over(w) - F.col("SessionTime")).alias("_dt"),
-        F.lag("_open").over(w).alias("_prev_open"),
+    b = _binned(samples.select(*CAR_KEY, "SessionTime", is_open.alias("_open")), bin_ns)
+    inner = Window.partitionBy(*CAR_KEY, "_bin").orderBy("SessionTime")
+    nxt = F.lead("SessionTime").over(inner)
+    prev_open = F.lag("_open").over(inner)
+    pairs = b.select(
+        *CAR_KEY, "_bin", "SessionTime", "_open",
+        (nxt - F.col("SessionTime")).alias("_dt"), prev_open.alias("_prev_open"),
+    )
+    per_bin = pairs.groupBy(*CAR_KEY, "_bin").agg(
+        F.sum(F.when(F.col("_open") & (F.col("_dt") <= max_gap_ns), F.col("_dt"))).alias("_in_ns"),
+        F.count_if(F.col("_open") & F.col("_prev_open").isNotNull() & ~F.col("_prev_open"))
+        .alias("_in_act"),
+        F.min_by(F.struct("SessionTime", "_open"), "SessionTime").alias("_first"),
+        F.max_by(F.struct("SessionTime", "_open"), "SessionTime").alias("_last"),
+    )
+    across = Window.partitionBy(*CAR_KEY).orderBy("_bin")
+    nxt_first = F.lead("_first").over(across)
+    prev_last = F.lag("_last").over(across)
+    edge_dt = nxt_first["SessionTime"] - F.col("_last.SessionTime")
+    settled = per_bin.select(
+        *CAR_KEY,
+        F.coalesce("_in_ns", F.lit(0)).alias("_in_ns"),
+        "_in_act",
+        F.when(F.col("_last._open") & (edge_dt <= max_gap_ns), edge_dt).alias("_edge_ns"),
+        F.when(
+            F.col("_first._open") & ~F.coalesce(prev_last["_open"], F.lit(False)), 1
+        ).otherwise(0).alias("_edge_act"),
     )
-    return df.groupBy(*CAR_KEY).agg(
-        F.coalesce(
-            F.sum(F.when(F.col("_open") & (F.col("_dt") <= max_gap_ns), F.col("_dt"))),
-            F.lit(0),
-        ).cast("long").alias("open_ns"),
-        F.count_if(F.col("_open") & ~F.coalesce(F.col("_prev_open"), F.lit(False)))
-        .cast("long").alias("activations"),
+    return settled.groupBy(*CAR_KEY).agg(
+        (F.sum("_in_ns") + F.coalesce(F.sum("_edge_ns"), F.lit(0))).cast("long").alias("open_ns"),
+        (F.sum("_in_act") + F.sum("_edge_act")).cast("long").alias("activations"),
     )
 
 

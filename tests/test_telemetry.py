@@ -93,3 +93,18 @@ def test_speed_trace_delta_interpolates(spark):
     assert rows[150].ref_driver == 1
     assert math.isclose(rows[150].delta_s, (150 - 150) / 1e9)
     assert rows[400].delta_s is None
+
+
+
+def test_segments_and_drs_with_tiny_bins(spark):
+    """Bin edges fall between and inside runs; results must not depend on them."""
+    times = [0, NS // 2, 3 * NS, 3 * NS + NS // 2, 4 * NS, 9 * NS, 9 * NS + NS // 4]
+    drs = [12, 12, 0, 10, 10, 14, 0]
+    samples = T.clean_samples(_samples(spark, [(t, 100.0, False, d) for t, d in zip(times, drs)]))
+    for bin_ns in (NS // 3, NS, 2 * NS, 60 * NS):
+        segs = sorted((r.segment_no, r.start_ns, r.end_ns, r.samples)
+                      for r in T.telemetry_segments(samples, bin_ns=bin_ns).collect())
+        assert segs == [(1, 0, NS // 2, 2), (2, 3 * NS, 4 * NS, 3), (3, 9 * NS, 9 * NS + NS // 4, 2)]
+        d = T.drs_usage(samples, bin_ns=bin_ns).collect()[0]
+        # Open 0-0.5 s, 3.5-4 s and 9-9.25 s; openings at 0 s and 3.5 s.
+        assert (d.open_ns, d.activations) == (NS // 2 + NS // 2 + NS // 4, 2)
