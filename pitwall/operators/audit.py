@@ -19,21 +19,25 @@ def late_deliveries(feed: DataFrame) -> DataFrame:
 
     ``kind`` is ``new`` for the first delivery of its lap, ``same`` when the
     lap's first delivery had an equal lap time (nulls equal), else
-    ``changed``.  Windows are per session and per lap key, both bounded by a
-    session's size.
+    ``changed``.  The only window is per lap key (one lap's deliveries).
     """
     df = feed.select(
         "row_order", "series", "season", "round_number",
         clean_text("session_type").alias("session_type"), "Driver", "LapNumber", "LapTime",
         strip_text("ingested_at_utc").try_cast("timestamp").alias("_at"),
     )
-    session_w = Window.partitionBy("series", "season", "round_number", "session_type")
+    session = ["series", "season", "round_number", "session_type"]
+    # Earliest landing per session: a partial aggregate joined back (one row
+    # per session), rather than a window holding a whole session.
+    first_at = df.groupBy(*session).agg(F.min("_at").alias("_first_at")).select(
+        *[F.col(c).alias(f"_s_{c}") for c in session], "_first_at"
+    )
     lap_w = Window.partitionBy(
         "series", "season", "round_number", "session_type", "Driver", "LapNumber"
     ).orderBy("row_order")
-    marked = df.select(
-        "*",
-        F.min("_at").over(session_w).alias("_first_at"),
+    joined = df.join(first_at, [F.col(c).eqNullSafe(F.col(f"_s_{c}")) for c in session])
+    marked = joined.select(
+        *df.columns, "_first_at",
         F.row_number().over(lap_w).alias("_n"),
         F.first("LapTime").over(lap_w).alias("_first_time"),
     )
