@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall import SEASON_KEY, SESSION_KEY
+from pitwall.session import materialize
 
 
 def split_latest(df: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -66,7 +67,9 @@ def lap_time_model(laps: DataFrame) -> DataFrame:
         F.col("PitOutTime").isNotNull().cast("double").alias("f_out"),
         "f_sc", "f_vsc", "f_yellow", "f_green", "label",
     )
-    train, score = split_latest(timed)
+    # Fitting makes several passes (indexers, encoder, optimiser, scoring):
+    # checkpoint the lap-level feature table once instead of recomputing it.
+    train, score = split_latest(materialize(timed))
     stages = _categorical("Compound") + _categorical("event_name") + [
         VectorAssembler(
             inputCols=["tyre_life", "lap_number", "f_in", "f_out", "f_sc", "f_vsc",
@@ -109,7 +112,7 @@ def pit_stop_classifier(laps: DataFrame) -> DataFrame:
         "f_sc", "f_vsc", "f_yellow",
         F.col("PitInTime").isNotNull().cast("double").alias("label"),
     )
-    train, score = split_latest(rows)
+    train, score = split_latest(materialize(rows))
     out_cols = ["row_order", *SESSION_KEY, "DriverNumber", "LapNumber", "pit_probability",
                 "pitted"]
     if train.isEmpty() or train.select("label").distinct().count() < 2:
@@ -158,7 +161,7 @@ def finishing_position_model(report: DataFrame, grid: DataFrame) -> DataFrame:
         F.coalesce("last_place", F.col("grid").cast("double")).alias("last_place"),
         "starts", (F.col("session_type") == "S").cast("double").alias("is_sprint"),
     )
-    train, score = split_latest(feats)
+    train, score = split_latest(materialize(feats))
     cols = ["grid", "form", "last_place", "starts", "is_sprint"]
     out = [*SESSION_KEY, "DriverNumber", "grid", "predicted_place", "finish"]
     if train.isEmpty():
@@ -220,7 +223,7 @@ def lap_clusters(lap_features: DataFrame, k: int = 4, seed: int = 7) -> DataFram
     """
     cols = ["mean_speed", "max_speed", "full_throttle_share", "brake_share", "drs_open_share",
             "mean_gear"]
-    clean = lap_features.na.drop(subset=cols)
+    clean = materialize(lap_features.na.drop(subset=cols))
     if clean.isEmpty():
         return clean.select(*SESSION_KEY, "DriverNumber", "LapNumber",
                             F.lit(None).cast("int").alias("cluster"), *cols)

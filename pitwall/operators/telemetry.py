@@ -29,26 +29,35 @@ BIN_NS = 60 * 1_000_000_000
 DRS_OPEN = (10, 12, 14)
 
 
-def clean_samples(telemetry: DataFrame) -> DataFrame:
+def _sample_columns(columns: list[str] | None) -> list[str]:
+    if columns is None:
+        return list(TELEMETRY_COLUMNS)
+    return [*SAMPLE_KEY, *[c for c in columns if c not in SAMPLE_KEY]]
+
+
+def _speed_as_null(df: DataFrame) -> DataFrame:
+    return df.withColumn("Speed", nan_to_null("Speed")) if "Speed" in df.columns else df
+
+
+def clean_samples(telemetry: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per car sample; re-sent copies once and NaN speed as null.
 
     Rows that share (session, car, SessionTime) are exact copies, so a plain
-    ``distinct`` over the columns removes them: a hash aggregate with no
-    buffers that collapses copies before its shuffle, cheaper than keeping a
-    first value per key.
+    ``distinct`` removes them: a hash aggregate with no buffers that collapses
+    copies before its shuffle.  ``columns`` (the sample key is always kept)
+    limits what is read and shuffled to what a job needs; copies agree on
+    every column, so any subset still gives one row per sample.
     """
-    return telemetry.select(*TELEMETRY_COLUMNS).distinct().withColumn(
-        "Speed", nan_to_null("Speed")
-    )
+    return _speed_as_null(telemetry.select(*_sample_columns(columns)).distinct())
 
 
-def samples_with_copies(telemetry: DataFrame) -> DataFrame:
+def samples_with_copies(telemetry: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Telemetry with NaN speed as null and re-sent copies still present.
 
     For :func:`place_samples`, whose per-sample window keeps one row per
     sample anyway, so copies are removed there without a shuffle of their own.
     """
-    return telemetry.select(*TELEMETRY_COLUMNS).withColumn("Speed", nan_to_null("Speed"))
+    return _speed_as_null(telemetry.select(*_sample_columns(columns)))
 
 
 def lap_spans(feed: DataFrame) -> DataFrame:

@@ -43,12 +43,15 @@ def telemetry_anomalies(spark: SparkSession, root: str) -> DataFrame:
     circuits = read_calendar(spark, root).where(F.col("RoundNumber").isNotNull()).groupBy(
         "series", "season", F.col("RoundNumber").alias("round_number")
     ).agg(F.min("Location").alias("circuit"))
-    return learned.telemetry_anomalies(T.clean_samples(read_telemetry(spark, root)), circuits)
+    samples = T.clean_samples(read_telemetry(spark, root), ["Speed", "RPM", "nGear"])
+    return learned.telemetry_anomalies(samples, circuits)
 
 
 def lap_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Driving-style clusters of laps with telemetry."""
-    samples = T.samples_with_copies(read_telemetry(spark, root))
+    samples = T.samples_with_copies(
+        read_telemetry(spark, root), ["Speed", "Throttle", "Brake", "DRS", "nGear"]
+    )
     placed = T.place_samples(samples, T.lap_spans(read_lap_feed(spark, root)))
     summary = T.lap_telemetry_summary(placed)
     gears = placed.groupBy(*T.CAR_KEY, "LapNumber").agg(F.avg("nGear").alias("mean_gear"))

@@ -61,6 +61,13 @@ def test_telemetry_scan_is_pruned(spark, roots):
 
 
 def test_report_scan_is_pruned(spark, roots):
-    plan = _plan(gold.driver_standings(spark, roots["sf0.01"]))
+    from pitwall.operators import clean as C
+    from pitwall.operators import report as R
+
+    feed = spark.read.parquet(f"{roots['sf0.01']}/lap_feed.parquet")
+    plan = _plan(R.car_sessions(R.report_laps(C.clean_laps(feed))))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line]
-    assert scan and all("DeletedReason" not in line for line in scan)
+    assert scan
+    for line in scan:
+        for unused in ("DeletedReason", "Sector1Time", "SpeedST", "Compound", "LapStartDate"):
+            assert unused not in line
