@@ -108,3 +108,47 @@ def test_segments_and_drs_with_tiny_bins(spark):
         d = T.drs_usage(samples, bin_ns=bin_ns).collect()[0]
         # Open 0-0.5 s, 3.5-4 s and 9-9.25 s; openings at 0 s and 3.5 s.
         assert (d.open_ns, d.activations) == (NS // 2 + NS // 2 + NS // 4, 2)
+
+
+def test_speed_trace_delta_matches_numpy_interpolation(spark, roots):
+    import numpy as np
+
+    from pitwall.plans import telemetry as plans
+
+    root = roots["sf0.01"]
+    trace = plans.speed_trace(spark, root).collect()
+    spans = {
+        (r.series, r.season, r.round_number, r.session_type, r.DriverNumber): (r.LapStartTime, r.LapTime)
+        for r in T.fastest_laps(T.lap_spans(spark.read.parquet(f"{root}/lap_feed.parquet"))).collect()
+    }
+    by_car: dict = {}
+    for r in trace:
+        by_car.setdefault((r.series, r.season, r.round_number, r.session_type, r.DriverNumber), []).append(r)
+    sessions: dict = {}
+    for key in by_car:
+        sessions.setdefault(key[:4], []).append(key)
+    got = {
+        (r.series, r.season, r.round_number, r.session_type, r.DriverNumber, r.SessionTime): r
+        for r in plans.speed_trace_delta(spark, root).collect()
+    }
+    checked = 0
+    for session, cars in sessions.items():
+        ref = min(cars, key=lambda k: (spans[k][1], k[4]))
+        rows = sorted(by_car[ref], key=lambda r: r.SessionTime)
+        xd = np.array([r.Distance for r in rows])
+        xe = np.array([r.SessionTime - spans[ref][0] for r in rows], dtype=float)
+        for car in cars:
+            if car == ref:
+                continue
+            for r in by_car[car]:
+                out = got[(*car, r.SessionTime)]
+                assert out.ref_driver == ref[4]
+                if r.Distance < xd.min() or r.Distance > xd.max():
+                    assert out.delta_s is None
+                    continue
+                if np.sum(xd == r.Distance) > 1:
+                    continue
+                want = (r.SessionTime - spans[car][0] - np.interp(r.Distance, xd, xe)) / 1e9
+                assert abs(out.delta_s - want) < 1e-6
+                checked += 1
+    assert checked > 0
