@@ -18,7 +18,6 @@ from pitwall.operators.telemetry import clean_samples, speed_windows
 from pitwall.streaming import laps as SL
 from pitwall.streaming import telemetry as ST
 from pitwall.streaming.sources import landing_stream
-from pitwall.streaming.storage import read_or_none
 
 
 def _split(table_path: Path, out: Path, parts: int, order: str | None) -> list[Path]:
@@ -67,7 +66,7 @@ def test_lap_views_restart(spark, roots, lap_landing):
     board = spark.read.parquet(f"{work}/out/board").select(*V.timing_board(silver).columns)
     _same(board, V.timing_board(C.clean_laps_lenient(feed)))
     want = driver_standings(round_report(C.clean_laps(feed)))
-    stored = read_or_none(spark, f"{work}/out/standings")
+    stored = SL.LapViews(f"{work}/out").standings(spark)
     if stored is None:
         assert want.count() == 0
     else:
@@ -108,3 +107,23 @@ def test_telemetry_windows_restart(spark, roots):
     assert got.count() == want.count()
     g = got.selectExpr(*cols[:1], "CAST(season AS BIGINT) season", "CAST(round_number AS BIGINT) round_number", *cols[3:])
     _same(g, want.select(*cols))
+
+
+def test_standings_hidden_once_a_season_fails(spark):
+    from tests.fixtures import golden_feed, feed_frame, lap_row
+
+    landing = Path(tempfile.mkdtemp(prefix="landing-"))
+    work = tempfile.mkdtemp(prefix="views-")
+    golden = golden_feed(spark).toArrow()
+    # A later made-up delivery with an unreadable car number on a new lap.
+    bad = feed_frame(spark, [lap_row(99, DriverNumber="x1", LapNumber=7.0)]).toArrow()
+    files = [(landing / "part-000.parquet", golden), (landing / "part-001.parquet", bad)]
+    views = SL.LapViews(f"{work}/out", ["standings"])
+    _land(files, 1)
+    for step in range(2):
+        stream = landing_stream(spark, str(landing), max_files_per_trigger=1)
+        SL.start_lap_views(stream, f"{work}/out", f"{work}/ckpt", ["standings"]).awaitTermination()
+        if step == 0:
+            assert views.standings(spark).count() == 5
+        _land(files, 2)
+    assert views.standings(spark).count() == 0
