@@ -146,10 +146,26 @@ def failed_seasons(typed: DataFrame) -> DataFrame:
     return typed.where(F.size("_bad") > 0).select(*SEASON_KEY).distinct()
 
 
+def failed_seasons_of_feed(feed: DataFrame) -> DataFrame:
+    """Failing ``series, season`` pairs straight from the feed (session-aware key).
+
+    A season fails when the first delivery of some lap has an unreadable
+    required number.  ``min_by(bad, row_order)`` per lap key finds that first
+    delivery's flag with a hash aggregate on narrow columns (partial
+    aggregation, no sort), so the check stays cheap next to the full cleaning.
+    """
+    parsed = _required_parsed(_with_clean_type(feed))
+    bad = F.greatest(*[F.col(f"_p_{c}").isNull() for c in REQUIRED_NUMBERS])
+    first = parsed.groupBy(*SESSION_REPEAT_KEY).agg(
+        F.min_by(bad, F.col("row_order")).alias("_bad")
+    )
+    return first.where("_bad").select("series", "season").distinct()
+
+
 def clean_laps(feed: DataFrame, round_key: bool = False) -> DataFrame:
     """Strict silver: every kept lap of every season without a bad required number."""
     typed = typed_laps(first_deliveries(feed, round_key=round_key))
-    bad = failed_seasons(typed)
+    bad = failed_seasons(typed) if round_key else failed_seasons_of_feed(feed)
     good = typed.join(bad, SEASON_KEY, "left_anti")
     return good.select(*SILVER_COLUMNS)
 
