@@ -87,6 +87,14 @@ def test_bradley_terry_is_a_stationary_point(spark):
     assert [r.strength for r in ranks] == sorted(p.values(), reverse=True)
 
 
+def test_components_of_a_long_chain_of_teams_are_one(spark):
+    # Each season a made-up driver joins the next one's team: a chain of 150 drivers.
+    rows = [("T1", f"D{(i + k) * 37 % 151:03d}", 1900 + i, f"team {i}") for i in range(149) for k in (0, 1)]
+    laps = spark.createDataFrame([*rows, ("T2", "D000", 1900, None)], "series string, Driver string, season long, Team string")
+    got = {(r.series, r.component, r.size) for r in graph.teammate_components(laps).collect()}
+    assert got == {("T1", "D000", 150), ("T2", "D000", 1)}
+
+
 def test_teammate_components_match_union_find(spark):
     laps = spark.createDataFrame(
         [("T1", "AAA", 2025, "Red"), ("T1", "BBB", 2025, "Red"), ("T1", "BBB", 2026, "Blue"),
