@@ -168,11 +168,11 @@ def row_slices(texts: pa.Array, most_bytes: int = 1 << 22) -> Iterator[slice]:
         yield slice(begun, len(sizes))
 
 
-def shingle_sets(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct shingles of each row: their row numbers and hashes, by row and hash.
+def shingles(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers and hashes of all shingles: ``width`` consecutive words of a row.
 
-    A row of fewer words than ``width`` has its whole sequence as one shingle;
-    a row without words has none.
+    A row of fewer words has its whole sequence as one shingle; a row without
+    words has none.
     """
     whole = words.whole_windows(width)
     rows = np.repeat(np.arange(len(words.counts)), words.counts)
@@ -181,6 +181,12 @@ def shingle_sets(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     if len(short):
         own = [short_sequence(words.hash[words.first[r] : words.first[r + 1]]) for r in short.tolist()]
         row, value = np.concatenate([row, short]), np.concatenate([value, np.array(own, dtype=np.uint64)])
+    return row, value
+
+
+def shingle_sets(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct shingles of each row, sorted by row and hash."""
+    row, value = shingles(words, width)
     order = np.lexsort((value, row))
     row, value = row[order], value[order]
     new = np.ones(len(row), bool)
