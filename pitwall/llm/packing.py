@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,43 +23,55 @@ from tokenizers import Tokenizer
 
 from pitwall.llm.tables import read, store
 
-#: Words whose tokens a task remembers.
-REMEMBERED_WORDS = 300_000
+#: Words whose tokens a Python worker remembers, at about 200 bytes each.
+REMEMBERED_WORDS = 1_200_000
 
 
-class WordTokens(dict):
-    """Token ids of words as bytes, for tokenizers that never join tokens over white space."""
+class Encoder:
+    """Token ids of texts as bytes, 2 or 4 per id."""
 
-    def __init__(self, tokenizer: Tokenizer, kind: np.dtype):
-        self.tokenizer, self.kind = tokenizer, kind
+    def __init__(self, model: str):
+        self.tokenizer = Tokenizer.from_str(model)
+        self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.words: dict[bytes, bytes] = {}
 
-    def learn(self, words: set[bytes]) -> None:
-        new = list(words - self.keys())
-        if len(self) + len(new) > REMEMBERED_WORDS:
-            self.clear()
-            new = list(words)
-        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.update(zip(new, (np.array(e.ids, self.kind).tobytes() for e in encoded), strict=True))
+    def encode(self, texts: list[str]) -> list[bytes]:
+        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(e.ids, self.kind).tobytes() for e in encoded]
+
+    def encode_words(self, text: bytes) -> bytes:
+        """For tokenizers that never join tokens over white space: each word is encoded once."""
+        words = text.split()
+        tokens = list(map(self.words.get, words))
+        if None in tokens:
+            if len(self.words) > REMEMBERED_WORDS:
+                self.words.clear()
+            new = [w for w in set(words) if w not in self.words]
+            self.words.update(zip(new, self.encode([w.decode() for w in new]), strict=True))
+            tokens = map(self.words.__getitem__, words)
+        return b"".join(tokens)
+
+
+@lru_cache(maxsize=1)
+def encoder(model: str) -> Encoder:
+    """One encoder for all tasks of a Python worker, which keeps to the task's own core."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return Encoder(model)
 
 
 def _tokens(batches: Iterator[pa.RecordBatch], model, end_id: int, word_by_word: bool) -> Iterator[pa.RecordBatch]:
-    tokenizer = Tokenizer.from_str(model.value)
-    kind = np.dtype("<u2" if max(tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4")
-    end = np.array([end_id], kind).tobytes()
-    known = WordTokens(tokenizer, kind)
+    encode = encoder(model.value)
+    end = np.array([end_id], encode.kind).tobytes()
     first, part = 0, TaskContext.get().partitionId()
     for batch in batches:
         for at in range(0, batch.num_rows, 256):
             rows = batch.slice(at, 256)
             if word_by_word:
                 raw = (x.as_buffer() for x in rows.column("text"))
-                words = [b.to_pybytes().split() if b is not None else [] for b in raw]
-                known.learn(set().union(*words))
-                tokens = [b"".join(map(known.__getitem__, w)) + end for w in words]
+                tokens = [(encode.encode_words(b.to_pybytes()) if b is not None else b"") + end for b in raw]
             else:
-                texts = [x or "" for x in rows.column("text").to_pylist()]
-                tokens = [np.array(e.ids, kind).tobytes() + end for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-            counts = np.array([len(t) // kind.itemsize for t in tokens], np.int64)
+                tokens = [t + end for t in encode.encode([x or "" for x in rows.column("text").to_pylist()])]
+            counts = np.array([len(t) // encode.kind.itemsize for t in tokens], np.int64)
             starts = first + np.cumsum(counts) - counts
             first += int(counts.sum())
             yield pa.RecordBatch.from_arrays(
