@@ -47,13 +47,16 @@ def with_text_measures(docs: DataFrame, text_column: str = "text") -> DataFrame:
     )
     steps = steps.withColumn("_repeated", F.sort_array(F.transform(repeated, lambda x: x["i"])))
     new_words = F.transform("_repeated", lambda at, i: F.least(F.lit(3), F.get("_repeated", i + 1) - at))
-    return steps.withColumns({
-        "n_words": F.size("_words").cast("long"),
-        "word_chars": F.length(F.array_join("_words", "")).cast("long"),
-        "n_symbols": F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long"),
-        "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-        "n_repeat_words": F.coalesce(F.aggregate(new_words, F.lit(0), lambda a, b: a + b), F.lit(0)).cast("long"),
-    }).drop("_words", "_lines", "_windows", "_placed", "_repeated")
+    measures = {
+        "n_words": F.size("_words"),
+        "word_chars": F.length(F.array_join("_words", "")),
+        "n_symbols": F.regexp_count(text, F.lit(r"[#*$%&|<>]")),
+        "n_dup_lines": F.size("_lines") - F.size(F.array_distinct("_lines")),
+        "n_repeat_words": F.coalesce(F.aggregate(new_words, F.lit(0), lambda a, b: a + b), F.lit(0)),
+    }
+    # As a generator's output, measures are computed before any filter on them.  Spark would
+    # otherwise push the filter below the steps and repeat each step for every word.
+    return steps.select(*docs.columns, F.inline(F.array(F.struct(*(x.cast("long").alias(n) for n, x in measures.items())))))
 
 
 def common_lines(docs: DataFrame, share_percent: int = 10, least_documents: int = 20) -> DataFrame:
