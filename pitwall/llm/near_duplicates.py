@@ -18,7 +18,7 @@ within a hub.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -139,59 +139,78 @@ def _dealt(members: DataFrame, most: int) -> DataFrame:
 class Branch:
     """A run of tokens that all sets below it share, and what follows."""
 
-    __slots__ = ("tokens", "below", "sets", "low", "high")
+    __slots__ = ("tokens", "below", "sets", "low", "high", "one", "prefix")
 
-    def __init__(self, tokens: np.ndarray, size: int):
+    def __init__(self, tokens: np.ndarray, size: int, one: int | None = None):
         self.tokens, self.below, self.sets = tokens, {}, []
         self.low = self.high = size
+        self.one = one  # any set below, if all of them are connected
+        self.prefix: list[int] = []  # of a first branch: how all sets below begin
 
 
 class Trie:
     """Ordered sets by common beginnings, with the sizes that occur below each branch."""
 
-    def __init__(self, percent: int):
-        self.percent = percent
+    def __init__(self, percent: int, connected: Callable[[int, int], bool]):
+        self.percent, self.connected = percent, connected
         self.top = Branch(np.zeros(0, np.uint64), 0)
 
     def add(self, name: int, tokens: np.ndarray) -> None:
+        """Add a set, once it is connected with those that it links to."""
+        self._insert(name, tokens)
+        first = self.top.below[int(tokens[0])]
+        length = int(prefix_length(first.high, self.percent))
+        first.prefix = first.tokens[:length].tolist()
+
+    def _insert(self, name: int, tokens: np.ndarray) -> None:
         at, depth, size = self.top, 0, len(tokens)
         while depth < size:
             branch = at.below.get(int(tokens[depth]))
             if branch is None:
-                branch = at.below[int(tokens[depth])] = Branch(tokens[depth:], size)
+                branch = at.below[int(tokens[depth])] = Branch(tokens[depth:], size, name)
                 branch.sets.append(name)
                 return
             common = min(len(branch.tokens), size - depth)
             other = np.flatnonzero(branch.tokens[:common] != tokens[depth : depth + common])
             common = int(other[0]) if len(other) else common
             if common < len(branch.tokens):  # part the branch where the two sets part
-                upper = Branch(branch.tokens[:common], size)
+                upper = Branch(branch.tokens[:common], size, branch.one)
                 upper.low, upper.high = branch.low, branch.high
                 branch.tokens = branch.tokens[common:]
                 upper.below[int(branch.tokens[0])] = branch
                 at.below[int(tokens[depth])] = branch = upper
             branch.low, branch.high = min(branch.low, size), max(branch.high, size)
+            if branch.one is not None and not self.connected(branch.one, name):
+                branch.one = None
             at, depth = branch, depth + common
         at.sets.append(name)
 
-    def similar(self, tokens: np.ndarray, known: callable) -> Iterator[int]:
-        """Names of sets that are similar enough; those that ``known`` accepts are passed over."""
-        size = len(tokens)
-        stack = [(branch, 0, 0) for branch in self.top.below.values()]
+    def _need(self, size: int, branch: Branch) -> int:
+        return least_overlap(size, max(branch.low, -(-self.percent * size // 100)), self.percent)
+
+    def similar(self, name: int, tokens: np.ndarray) -> Iterator[int]:
+        """Sets that are similar enough to ``tokens``; those connected with ``name`` are passed over."""
+        size, own, first = len(tokens), set(tokens.tolist()), []
+        for branch in self.top.below.values():
+            common, length = len(own.intersection(branch.prefix)), len(branch.prefix)
+            if common + branch.high - length >= self._need(size, branch):
+                first.append((common / length, len(first), branch))
+        # The likeliest come last and are taken first: after one link, all connected branches are passed over.
+        stack = [(branch, 0, 0) for _, _, branch in sorted(first)]
         while stack:
             branch, depth, shared = stack.pop()
-            if not branch.below and all(map(known, branch.sets)):
+            if branch.one is not None and self.connected(branch.one, name):
                 continue
-            need = least_overlap(size, max(branch.low, -(-self.percent * size // 100)), self.percent)
+            need = self._need(size, branch)
             if min(size, branch.high) < need:
                 continue
             place = np.searchsorted(tokens, branch.tokens)
             shared += int(np.count_nonzero(tokens[np.minimum(place, size - 1)] == branch.tokens))
             depth += len(branch.tokens)
             passed = int(np.searchsorted(tokens, branch.tokens[-1], side="right"))
-            for name in branch.sets:  # their size is the depth
-                if shared >= least_overlap(size, depth, self.percent) and not known(name):
-                    yield name
+            for other in branch.sets:  # their size is the depth
+                if shared >= least_overlap(size, depth, self.percent) and not self.connected(other, name):
+                    yield other
             if shared + min(size - passed, branch.high - depth) >= need:
                 stack.extend((below, depth, shared) for below in branch.below.values())
 
@@ -205,9 +224,9 @@ def linked_sets(sets: list[np.ndarray], percent: int) -> list[int]:
             root[x] = x = root[root[x]]
         return x
 
-    trie = Trie(percent)
+    trie = Trie(percent, lambda a, b: find(a) == find(b))
     for name, tokens in enumerate(sets):
-        for other in trie.similar(tokens, lambda y, x=name: find(x) == find(y)):
+        for other in trie.similar(name, tokens):
             a, b = find(name), find(other)
             root[max(a, b)] = min(a, b)
         trie.add(name, tokens)
