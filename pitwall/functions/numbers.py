@@ -33,9 +33,9 @@ def parse_decimal(c: Column | str) -> Column:
 
 
 def truncate_to_long(c: Column | str) -> Column:
-    """A double truncated toward zero to long; null and NaN give null."""
+    """A double truncated toward zero to long; null, NaN and values too large for long give null."""
     c = _col(c)
-    return F.when(c.isNotNull() & ~F.isnan(c), c.cast("long"))
+    return F.when(c.isNotNull() & ~F.isnan(c), c.try_cast("long"))
 
 
 def decimal_to_long(c: Column | str, source_type: str) -> Column:

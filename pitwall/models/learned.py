@@ -85,7 +85,7 @@ def lap_time_model(laps: DataFrame) -> DataFrame:
             "row_order", *SESSION_KEY, "DriverNumber", "LapNumber",
             F.col("label").alias("actual_ms"), F.lit(None).cast("double").alias("predicted_ms"),
             F.lit(None).cast("double").alias("residual_ms"),
-        ).limit(0).select(*out_cols)
+        ).select(*out_cols)
     model = Pipeline(stages=stages).fit(train)
     pred = model.transform(score)
     return pred.select(
@@ -120,7 +120,7 @@ def pit_stop_classifier(laps: DataFrame) -> DataFrame:
             "row_order", *SESSION_KEY, "DriverNumber", "LapNumber",
             F.lit(None).cast("double").alias("pit_probability"),
             F.col("label").cast("boolean").alias("pitted"),
-        ).limit(0).select(*out_cols)
+        ).select(*out_cols)
     stages = _categorical("Compound") + [
         VectorAssembler(
             inputCols=["tyre_life", "stint", "lap_number", "f_sc", "f_vsc", "f_yellow",
@@ -169,7 +169,7 @@ def finishing_position_model(report: DataFrame, grid: DataFrame) -> DataFrame:
             *SESSION_KEY, "DriverNumber", F.col("grid").cast("long").alias("grid"),
             F.lit(None).cast("double").alias("predicted_place"),
             F.col("label").cast("long").alias("finish"),
-        ).limit(0).select(*out)
+        ).select(*out)
     model = Pipeline(stages=[
         VectorAssembler(inputCols=cols, outputCol="features"),
         LinearRegression(featuresCol="features", labelCol="label", regParam=0.01),

@@ -109,8 +109,8 @@ def load_plan(
 ) -> DataFrame:
     """At most one session per series, season and type: the newest that qualifies.
 
-    Under ``force`` only the newest completed round is a candidate (and with
-    ``require_data`` nothing if it has no rows).  Otherwise ``skip_existing``
+    Under ``force`` only the newest completed round is a candidate, and nothing is
+    planned if it has no rows.  Otherwise ``skip_existing``
     removes stored sessions and ``require_data`` sessions without rows.
     """
     cands = _session_candidates(completed_schedule(calendar, as_of)).join(
@@ -118,10 +118,8 @@ def load_plan(
     ).withColumn("landed_rows", F.coalesce("landed_rows", F.lit(0)).cast("long"))
     w = Window.partitionBy("series", "season", "session_type").orderBy(F.desc("round_number"))
     if force:
-        chosen = cands.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")
-        if require_data:
-            chosen = chosen.where(F.col("landed_rows") > 0)
-        return chosen
+        newest = cands.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")
+        return newest.where(F.col("landed_rows") > 0)
     stored = stored_sessions(bronze)
     if skip_existing and stored is not None:
         cands = cands.join(stored, SESSION_KEY, "left_anti")

@@ -162,7 +162,7 @@ def speed_trace_delta(trace: DataFrame) -> DataFrame:
 
     The fastest car's trace (``ref_driver``) is merged with every other car's
     trace by distance inside one session window; its samples just below and
-    above each distance come from ``last``/``first`` with ``ignorenulls``, and
+    above each distance come from ``last`` in either order, and
     the elapsed time is interpolated linearly between them.  A session window
     holds one lap per car (the fastest), so it is bounded by grid x samples
     per lap.
@@ -178,13 +178,15 @@ def speed_trace_delta(trace: DataFrame) -> DataFrame:
     w = Window.partitionBy(*SESSION_KEY).orderBy("Distance", F.desc("is_ref"), "DriverNumber",
                                                    "SessionTime")
     below = F.last(ref_pt, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
-    above = F.first(ref_pt, ignorenulls=True).over(w.rowsBetween(0, Window.unboundedFollowing))
+    # In reverse order this frame grows row by row too; one up to the end would be read anew for every row.
+    back = Window.partitionBy(*SESSION_KEY).orderBy(F.desc("Distance"), "is_ref", F.desc("DriverNumber"), F.desc("SessionTime"))
+    above = F.last(ref_pt, ignorenulls=True).over(back.rowsBetween(Window.unboundedPreceding, 0))
     merged = t.withColumn("_lo", below).withColumn("_hi", above).where(~F.col("is_ref"))
     d = F.col("Distance")
     d0, e0, d1, e1 = F.col("_lo.d"), F.col("_lo.e"), F.col("_hi.d"), F.col("_hi.e")
     interp = (
-        F.when(F.col("_lo").isNull() | F.col("_hi").isNull(), F.lit(None))
-        .when(d0 == d, e0.cast("double"))
+        F.when(d0 == d, e0.cast("double"))
+        .when(F.col("_lo").isNull() | F.col("_hi").isNull(), F.lit(None))
         .when(d1 == d0, e0.cast("double"))
         .otherwise(e0 + (e1 - e0) * (d - d0) / (d1 - d0))
     )
@@ -218,7 +220,7 @@ def lap_telemetry_summary(placed: DataFrame) -> DataFrame:
 def telemetry_coverage(placed_all: DataFrame, spans: DataFrame) -> DataFrame:
     """Per session and car: laps, laps with samples, samples, samples on no lap."""
     tel = placed_all.groupBy(*CAR_KEY).agg(
-        F.countDistinct("LapNumber").cast("long").alias("laps_with_samples"),
+        F.countDistinct(F.when(F.col("on_lap"), F.struct("LapNumber", "LapStartTime", "LapEndTime"))).cast("long").alias("laps_with_samples"),
         F.count(F.lit(1)).cast("long").alias("samples"),
         F.count_if(~F.col("on_lap")).cast("long").alias("outside_samples"),
     )

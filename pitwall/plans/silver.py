@@ -109,12 +109,11 @@ def run_upsert_silver(
     Returns the new watermark.
     """
     from pitwall.operators.upsert import rows_of_sessions, touched_sessions
+    from pitwall.streaming.storage import read_or_none
 
     feed = read_lap_feed(spark, root)
-    try:
-        watermark = int(spark.read.parquet(state_root).agg(F.max("watermark")).first()[0])
-    except Exception:
-        watermark = -1
+    state = read_or_none(spark, state_root)
+    watermark = -1 if state is None else int(state.agg(F.max("watermark")).first()[0])
     new_rows = feed.where(F.col("row_order") > watermark)
     top = new_rows.agg(F.max("row_order")).first()[0]
     if top is None:

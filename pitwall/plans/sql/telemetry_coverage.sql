@@ -4,7 +4,7 @@ pl AS ({{_placed}}),
 laps AS (SELECT series, season, round_number, session_type, DriverNumber, count(*) AS laps FROM sp GROUP BY ALL),
 smp AS (SELECT series, season, round_number, session_type, DriverNumber, count(*) AS samples FROM ({{_samples}}) GROUP BY ALL),
 onl AS (SELECT series, season, round_number, session_type, DriverNumber, count(*) AS on_lap,
-               count(DISTINCT LapNumber) AS laps_with_samples FROM pl GROUP BY ALL),
+               count(DISTINCT (LapNumber, LapStartTime)) AS laps_with_samples FROM pl GROUP BY ALL),
 k AS (
   SELECT series, season, round_number, session_type, DriverNumber FROM laps
   UNION SELECT series, season, round_number, session_type, DriverNumber FROM smp

@@ -97,8 +97,8 @@ def write_team_standings(teams: DataFrame, parquet_root: str, json_root: str) ->
 
 
 def write_csv(df: DataFrame, path: str, partition_cols: Sequence[str] = ()) -> None:
-    """A table as CSV with a header; null as an empty field."""
-    writer = df.write.mode("overwrite").option("header", "true").option("nullValue", "")
+    """A table as CSV with a header; null as an empty field, quotes in text doubled."""
+    writer = df.write.mode("overwrite").option("header", "true").option("nullValue", "").option("escape", '"')
     if partition_cols:
         writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols)
     writer.csv(path)
@@ -133,6 +133,7 @@ def write_standings_csv(drivers: DataFrame, csv_root: str) -> None:
         .option("header", "true")
         .option("nullValue", "")
         .option("emptyValue", "")
+        .option("escape", '"')
         .partitionBy("table")
         .csv(csv_root)
     )

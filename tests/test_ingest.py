@@ -65,7 +65,7 @@ def test_completed_schedule_parses_and_filters(spark):
         (False, False, False, [4]),
         (True, True, True, []),
         (True, False, True, []),
-        (True, True, False, [4]),
+        (True, True, False, []),
     ],
 )
 def test_reload_policy(spark, force, skip, require, expected):
@@ -140,11 +140,11 @@ def test_session_partitions_are_replaced_alone(spark):
         feed_frame(spark, [lap_row(99, round_number=3, LapNumber=3.0, session_type="R")])
     )
     root2 = _landing(spark, _calendar(spark), extra)
-    with pytest.raises(job.IngestFailed):
-        # Round 4 is the newest completed round and has no laps; rounds are not
-        # forced past it, so nothing is written for R and the run fails.
-        job.run_ingest(spark, root2, f"{out}/bronze", f"{out}/manifest", as_of=AS_OF, force=True,
-                       require_data=False)
+    # Round 4 is the newest completed round and has no laps; rounds are not
+    # forced past it, so nothing is written for R.
+    job.run_ingest(spark, root2, f"{out}/bronze", f"{out}/manifest", as_of=AS_OF, force=True,
+                   require_data=False)
+    assert spark.read.parquet(f"{out}/bronze").where("round_number <> 3").count() == len(before)
     job.run_ingest(spark, root2, f"{out}/bronze", f"{out}/manifest",
                    as_of=dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc), force=True)
     after = spark.read.parquet(f"{out}/bronze")
