@@ -3,7 +3,9 @@
 Menus, notices and banners repeat on many pages of one host.  So normalised lines are
 hashed, and a line that more than a given share of a host's documents have is taken
 for boilerplate.  Documents that consist of little else are rejected, as are those
-that are short or repeat themselves.  Everything here is built from Spark's own
+that are short or repeat themselves.  Copies of one text also share their lines, but
+those lines are content: exact copies count once, and of near copies that would all be
+rejected one stays.  Everything here is built from Spark's own
 functions; texts are shuffled only where the caller asks for them.
 """
 
@@ -27,6 +29,11 @@ def _line_hash(line: Column) -> Column:
     return F.xxhash64(F.lower(F.trim(line, F.lit(_GAP_CHARACTERS))))
 
 
+def _windows(words: str) -> Column:
+    """Hashes of all places in an array column; the last two windows are incomplete."""
+    return F.transform(words, lambda w, i: F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)))
+
+
 def with_text_measures(docs: DataFrame, text_column: str = "text") -> DataFrame:
     """Add the counts in ``MEASURES``; they replace columns of those names.
 
@@ -38,8 +45,7 @@ def with_text_measures(docs: DataFrame, text_column: str = "text") -> DataFrame:
     lines = F.filter(F.split(text, "\n"), lambda line: F.trim(line, F.lit(_GAP_CHARACTERS)) != "")
     # Each step is a column of its own, as the next one refers to it for every element.
     steps = docs.withColumns({"_words": _words(text), "_lines": lines})
-    windows = F.transform("_words", lambda w, i: F.xxhash64(w, F.get("_words", i + 1), F.get("_words", i + 2)))
-    steps = steps.withColumn("_windows", F.slice(windows, 1, F.greatest(F.size("_words") - 2, F.lit(0))))
+    steps = steps.withColumn("_windows", F.slice(_windows("_words"), 1, F.greatest(F.size("_words") - 2, F.lit(0))))
     placed = F.sort_array(F.transform("_windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
     steps = steps.withColumn("_placed", F.when(F.size(F.array_distinct("_windows")) < F.size("_windows"), placed))
     repeated = F.filter(
@@ -63,18 +69,49 @@ def common_lines(docs: DataFrame, share_percent: int = 10, least_documents: int
     """Lines, as host and line hashes, that too many documents of one host have.
 
     ``docs`` has host and text.  Too many are more than ``share_percent`` in 100 of the
-    host's documents and more than ``least_documents``.  A null host is a host; each row
-    is a document.
+    host's documents and more than ``least_documents``.  A null host is a host; documents
+    of one host with the same lines count once.
     """
-    host = F.xxhash64("host").alias("host")
     hashes = F.array_distinct(F.transform(F.split("text", "\n"), _line_hash))
-    counted = docs.select(host, F.explode(F.array_remove(hashes, F.xxhash64(F.lit("")))).alias("line")).groupBy("host", "line").count()
-    sizes = docs.groupBy(host).agg(F.count(F.lit(1)).alias("documents"))
+    distinct = docs.select(F.xxhash64("host").alias("host"), F.array_remove(hashes, F.xxhash64(F.lit(""))).alias("lines")).distinct()
+    counted = distinct.select("host", F.explode("lines").alias("line")).groupBy("host", "line").count()
+    sizes = distinct.groupBy("host").agg(F.count(F.lit(1)).alias("documents"))
     return counted.where(F.col("count") > least_documents).join(sizes, "host").where(
         100 * F.col("count") > share_percent * F.col("documents")
     ).select("host", "line")
 
 
+def _last_copies(texts: DataFrame, lost: DataFrame, least_alike_percent: int = 85) -> DataFrame:
+    """Texts, as host and copy, that stand for near copies which would all be rejected.
+
+    A menu is also found on pages with content of their own.  Where every document with
+    a common line is depleted, its longest holder is compared with another one: if they
+    agree in ``least_alike_percent`` in 100 of their windows of three words, the line is
+    content of near copies.  The holder stays if most of its windows are in such lines,
+    so a few words repeated many times don't save a page.
+    """
+    holders = lost.select("host", "copy", "length", "depleted", F.explode(F.array_distinct("_found.line")).alias("line"))
+    gone = holders.groupBy("host", "line").agg(
+        F.bool_and("depleted").alias("gone"), F.max(F.struct("length", "copy"))["copy"].alias("copy"),
+        F.min("copy").alias("least"), F.max("copy").alias("greatest"),
+    ).where("gone")
+    other = F.when(F.col("least") == F.col("copy"), F.col("greatest")).otherwise(F.col("least"))
+    pairs = store(gone.select("host", "copy", other.alias("other")).distinct())
+    wanted = store(
+        pairs.select("host", F.explode(F.array("copy", "other")).alias("copy")).distinct()
+        .join(lost.select("host", "copy", F.array_sort(F.array_distinct("_found.line")).alias("common_lines")).distinct(), ["host", "copy"])
+    )
+    found = texts.select(F.xxhash64("host").alias("host"), F.xxhash64("text").alias("copy"), "text").join(wanted, ["host", "copy"])
+    words = found.withColumn("_all", _words(F.col("text")))
+    words = without_common_lines(words).withColumn("_own", _words(F.col("text")))
+    sets = store(words.select(
+        "host", "copy", F.array_distinct(_windows("_all")).alias("windows"), F.size(F.array_distinct(_windows("_own"))).alias("own")
+    ).distinct())
+    others = sets.select("host", F.col("copy").alias("other"), F.col("windows").alias("_other"))
+    alike = 100 * F.size(F.array_intersect("windows", "_other")) >= least_alike_percent * F.size(F.array_union("windows", "_other"))
+    return pairs.join(sets.where(2 * F.col("own") < F.size("windows")), ["host", "copy"]).join(others, ["host", "other"]).where(alike).select("host", "copy").distinct()
+
+
 def apply_quality_rules(
     docs: DataFrame, host_column: str = "source", id_column: str = "doc_id", text_column: str = "text",
     least_words: int = 50, most_repeated_percent: int = 50, share_percent: int = 10, least_documents: int = 20,
@@ -86,7 +123,8 @@ def apply_quality_rules(
     in 100 of them in repeated windows.  common_lines: hashes of the document's lines
     that are common on its host, for ``without_common_lines``.  kept is false if
     base_failed, or if under ``least_left_percent`` in 100 of the characters are left
-    without those lines.  Null and empty texts fail.  New columns replace those of
+    without those lines.  Where that rejects all near copies of a text, one stays and
+    keeps its lines.  Null and empty texts fail.  New columns replace those of
     their names; rows that repeat are each judged.
     """
     docs = docs.drop("base_failed", "common_lines", "kept", *ROW_KEY)
@@ -94,20 +132,21 @@ def apply_quality_rules(
     texts = keyed.select(*ROW_KEY, F.col(host_column).alias("host"), F.col(text_column).alias("text"))
     common = store(common_lines(texts, share_percent, least_documents))
     line = F.posexplode(F.transform(F.split("text", "\n"), lambda x: F.struct(_line_hash(x).alias("line"), F.length(x).alias("n"))))
-    found = texts.select(*ROW_KEY, F.xxhash64("host").alias("host"), line.alias("at", "x")).select(*ROW_KEY, "host", "at", "x.*")
+    found = texts.select(
+        *ROW_KEY, F.xxhash64("host").alias("host"), F.xxhash64("text").alias("copy"), F.length("text").alias("length"), line.alias("at", "x")
+    ).select(*ROW_KEY, "host", "copy", "length", "at", "x.*")
     # Rows that repeat share a key, so each place counts once.
-    lost = found.join(common, ["host", "line"]).groupBy(*ROW_KEY, "host").agg(F.collect_set(F.struct("at", "line", "n")).alias("_found"))
-    measured = with_text_measures(keyed, text_column).withColumns(
-        {"_host": F.xxhash64(host_column), "_length": F.length(F.coalesce(text_column, F.lit("")))}
-    )
-    lost = lost.withColumnRenamed("host", "_host")
+    lost = found.join(common, ["host", "line"]).groupBy(*ROW_KEY, "host", "copy", "length").agg(F.collect_set(F.struct("at", "line", "n")).alias("_found"))
+    left = F.col("length") - F.aggregate("_found.n", F.lit(0), lambda a, b: a + b)
+    lost = store(lost.withColumn("depleted", 100 * left < least_left_percent * F.col("length")))
+    lost = lost.join(_last_copies(texts, lost), ["host", "copy"], "left_anti").select(*ROW_KEY, F.col("host").alias("_host"), "_found", "depleted")
+    measured = with_text_measures(keyed, text_column).withColumn("_host", F.xxhash64(host_column))
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated_percent * F.col("n_words"))
-    removed = F.coalesce(F.aggregate("_found.n", F.lit(0), lambda a, b: a + b), F.lit(0))
     return measured.join(lost, [*ROW_KEY, "_host"], "left").withColumns({
         "base_failed": failed,
         "common_lines": F.coalesce(F.array_distinct("_found.line"), F.array().cast("array<long>")),
-        "kept": ~failed & (100 * (F.col("_length") - removed) >= least_left_percent * F.col("_length")),
-    }).drop("_found", "_length", "_host", *ROW_KEY)
+        "kept": ~failed & ~F.coalesce("depleted", F.lit(False)),
+    }).drop("_found", "depleted", "_host", *ROW_KEY)
 
 
 def without_common_lines(docs: DataFrame, text_column: str = "text") -> DataFrame:
