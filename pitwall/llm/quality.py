@@ -1,8 +1,8 @@
 """Quality rules for documents, with the lines that a host puts on its pages.
 
 Menus, notices and banners repeat on many pages of one host.  So normalised lines are
-hashed, and a line that more than a given share of a host's documents have is taken
-for boilerplate.  Documents that consist of little else are rejected, as are those
+hashed, and a line that more than a few different documents of a host have is taken
+for boilerplate, however large the host is.  Documents that consist of little else are rejected, as are those
 that are short or repeat themselves.  Copies of one text also share their lines, but
 those lines are content: exact copies count once, and of near copies that would all be
 rejected one stays.  Everything here is built from Spark's own
@@ -65,20 +65,16 @@ def with_text_measures(docs: DataFrame, text_column: str = "text") -> DataFrame:
     return steps.select(*docs.columns, F.inline(F.array(F.struct(*(x.cast("long").alias(n) for n, x in measures.items())))))
 
 
-def common_lines(docs: DataFrame, share_percent: int = 10, least_documents: int = 20) -> DataFrame:
+def common_lines(docs: DataFrame, most_documents: int = 3) -> DataFrame:
     """Lines, as host and line hashes, that too many documents of one host have.
 
-    ``docs`` has host and text.  Too many are more than ``share_percent`` in 100 of the
-    host's documents and more than ``least_documents``.  A null host is a host; documents
-    of one host with the same lines count once.
+    ``docs`` has host and text.  Too many are more than ``most_documents``.  A null host is
+    a host; documents of one host with the same lines count once.
     """
     hashes = F.array_distinct(F.transform(F.split("text", "\n"), _line_hash))
     distinct = docs.select(F.xxhash64("host").alias("host"), F.array_remove(hashes, F.xxhash64(F.lit(""))).alias("lines")).distinct()
     counted = distinct.select("host", F.explode("lines").alias("line")).groupBy("host", "line").count()
-    sizes = distinct.groupBy("host").agg(F.count(F.lit(1)).alias("documents"))
-    return counted.where(F.col("count") > least_documents).join(sizes, "host").where(
-        100 * F.col("count") > share_percent * F.col("documents")
-    ).select("host", "line")
+    return counted.where(F.col("count") > most_documents).select("host", "line")
 
 
 def _last_copies(texts: DataFrame, lost: DataFrame, least_alike_percent: int = 85) -> DataFrame:
@@ -114,8 +110,7 @@ def _last_copies(texts: DataFrame, lost: DataFrame, least_alike_percent: int = 8
 
 def apply_quality_rules(
     docs: DataFrame, host_column: str = "source", id_column: str = "doc_id", text_column: str = "text",
-    least_words: int = 50, most_repeated_percent: int = 50, share_percent: int = 10, least_documents: int = 20,
-    least_left_percent: int = 30,
+    least_words: int = 50, most_repeated_percent: int = 50, most_documents: int = 3, least_left_percent: int = 30,
 ) -> DataFrame:
     """Add the measures, base_failed, common_lines and kept to each document.
 
@@ -130,7 +125,7 @@ def apply_quality_rules(
     docs = docs.drop("base_failed", "common_lines", "kept", *ROW_KEY)
     keyed = with_row_key(docs, id_column, text_column)
     texts = keyed.select(*ROW_KEY, F.col(host_column).alias("host"), F.col(text_column).alias("text"))
-    common = store(common_lines(texts, share_percent, least_documents))
+    common = store(common_lines(texts, most_documents))
     line = F.posexplode(F.transform(F.split("text", "\n"), lambda x: F.struct(_line_hash(x).alias("line"), F.length(x).alias("n"))))
     found = texts.select(
         *ROW_KEY, F.xxhash64("host").alias("host"), F.xxhash64("text").alias("copy"), F.length("text").alias("length"), line.alias("at", "x")
