@@ -3,7 +3,7 @@
 Documentation and tutorials are full of keys that thousands of people have pasted.
 A real credential belongs to one owner.  So the hash of every candidate is counted
 over the whole corpus by distinct documents and owners, and a random-looking value
-that few owners have is reported, while a widely copied one is an example.
+in few documents of few owners is reported, while a widely copied one is an example.
 """
 
 from __future__ import annotations
@@ -71,11 +71,13 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def find_secrets(
     docs: DataFrame, most_owners: int = 2, id_column: str = "doc_id", text_column: str = "text", owner_column: str = "source",
+    most_documents: int = 10,
 ) -> DataFrame:
     """For each document its id and ``secrets``, ordered by place and kind.
 
-    A secret has start, kind, end, n_uses and n_owners (of its value
-    anywhere) and live: at most ``most_owners`` owners have it.  Assigned values, access
+    A secret has start, kind, end, n_uses, n_owners and n_documents (of its value
+    anywhere) and live: at most ``most_owners`` owners and ``most_documents`` documents
+    have it.  Assigned values, access
     keys and long hex numbers are always listed; other random-looking values only if
     they are live.  Null and empty texts have none; a null owner is an owner; rows
     that agree in id and text are one document.
@@ -86,10 +88,12 @@ def find_secrets(
     ))
     # Two steps, each summed before the shuffle: a value in a third of all documents is no large group.
     owners = found.groupBy("value", "owner").agg(F.count(F.lit(1)).alias("n")).groupBy("value").agg(F.count(F.lit(1)).alias("n_owners"), F.sum("n").alias("n_uses"))
+    documents = found.groupBy("value", *ROW_KEY).agg(F.count(F.lit(1)).alias("n")).groupBy("value").agg(F.count(F.lit(1)).alias("n_documents"))
+    counts = owners.join(documents, "value")
     names = F.element_at(F.array(*map(F.lit, KINDS)), F.col("kind") + 1)
-    live = F.col("n_owners") <= most_owners
-    secret = F.struct("start", F.col("kind").alias("rank"), names.alias("kind"), "end", "n_uses", "n_owners", live.alias("live"))
-    listed = found.join(owners, "value").where((F.col("kind") < 3) | live).groupBy(*ROW_KEY).agg(F.sort_array(F.collect_set(secret)).alias("secrets"))
+    live = (F.col("n_owners") <= most_owners) & (F.col("n_documents") <= most_documents)
+    secret = F.struct("start", F.col("kind").alias("rank"), names.alias("kind"), "end", "n_uses", "n_owners", "n_documents", live.alias("live"))
+    listed = found.join(counts, "value").where((F.col("kind") < 3) | live).groupBy(*ROW_KEY).agg(F.sort_array(F.collect_set(secret)).alias("secrets"))
     none = F.array().cast(listed.schema["secrets"].dataType)
     return keyed.select("id", *ROW_KEY).join(listed, ROW_KEY, "left").select(F.col("id").alias(id_column), F.coalesce("secrets", none).alias("secrets"))
 
