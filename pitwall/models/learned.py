@@ -143,17 +143,20 @@ def finishing_position_model(report: DataFrame, grid: DataFrame) -> DataFrame:
     ``grid`` has the session key, ``DriverNumber`` and ``grid``.  Season form
     is the car's mean place over earlier sessions of the season (a running
     window, so nothing after the session is used); the previous session's
-    place is the last result.  Trained on earlier seasons.
+    place is the last result.  Trained on the classified cars of earlier seasons;
+    every car on the grid is scored, and ``finish`` is null without a place.
     """
     placed = report.where(F.col("Position").rlike("^[0-9]+$")).select(
         *SESSION_KEY, "DriverNumber", F.col("Position").cast("double").alias("label")
     )
     order = Window.partitionBy(*SEASON_KEY, "DriverNumber").orderBy("round_number", "session_type")
     before = order.rowsBetween(Window.unboundedPreceding, -1)
-    feats = placed.join(grid, [*SESSION_KEY, "DriverNumber"]).select(
+    # A car without a slot starts behind the others.
+    slot = F.coalesce("grid", F.count(F.lit(1)).over(Window.partitionBy(*SESSION_KEY)))
+    feats = grid.withColumn("grid", slot).join(placed, [*SESSION_KEY, "DriverNumber"], "left").select(
         "*",
         F.avg("label").over(before).alias("form"),
-        F.lag("label").over(order).alias("last_place"),
+        F.last("label", ignorenulls=True).over(before).alias("last_place"),
         F.count("label").over(before).cast("double").alias("starts"),
     ).select(
         *SESSION_KEY, "DriverNumber", "label", F.col("grid").cast("double").alias("grid"),
@@ -162,6 +165,7 @@ def finishing_position_model(report: DataFrame, grid: DataFrame) -> DataFrame:
         "starts", (F.col("session_type") == "S").cast("double").alias("is_sprint"),
     )
     train, score = split_latest(materialize(feats))
+    train = train.where(F.col("label").isNotNull())
     cols = ["grid", "form", "last_place", "starts", "is_sprint"]
     out = [*SESSION_KEY, "DriverNumber", "grid", "predicted_place", "finish"]
     if train.isEmpty():

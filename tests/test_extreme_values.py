@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.numbers import decimal_to_long
 from pitwall.operators.telemetry import speed_trace_delta
+from pitwall.models import learned
 from pitwall.plans import models
 from pitwall.sinks.exports import write_csv
 from pitwall.streaming.storage import rows_in
@@ -48,3 +49,14 @@ def test_models_keep_rows_without_an_earlier_season(spark, roots):
     for job, guess in ((models.lap_time_model, "predicted_ms"), (models.pit_stop_classifier, "pit_probability"), (models.finishing_position_model, "predicted_place")):
         rows = job(spark, roots["sf0.001"])
         assert rows.count() > 0 and rows.where(F.col(guess).isNotNull()).count() == 0
+
+
+def test_every_car_on_the_grid_gets_a_predicted_place(spark):
+    key = "series string, season long, round_number long, session_type string, DriverNumber long"
+    cars = [("A", season, n, "R", car) for season in (2024, 2025) for n in (1, 2, 3) for car in range(1, 6)]
+    grid = spark.createDataFrame([(*c, c[4]) for c in cars], f"{key}, grid long")
+    # Car 5 retires each time, and the last session has not been run.
+    report = spark.createDataFrame([(*c, "DNF" if c[4] == 5 else str(c[4])) for c in cars if c[1:3] != (2025, 3)], f"{key}, Position string")
+    rows = learned.finishing_position_model(report, grid).collect()
+    assert len(rows) == 15 and all(r["predicted_place"] is not None for r in rows)
+    assert sum(r["finish"] is None for r in rows) == 7
