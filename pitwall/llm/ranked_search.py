@@ -35,7 +35,7 @@ TEXT_BYTES = 1 << 22
 CELLS = 2_000_000
 #: Items that one pass over the documents ranks.
 ITEMS_PER_PASS = 1000
-#: Parts in which the best of each item are ranked before they meet.
+#: Groups of tasks whose best are ranked before all meet.
 SLICES = 32
 
 
@@ -183,7 +183,7 @@ def rank_documents(
         weight = [math.floor(1000 * math.log((2 * documents + 2) / (2 * n[t] + 1))) for t in range(len(sums.vocabulary))]
         search = spark.sparkContext.broadcast((sums, np.array(weight), documents, all_terms))
         best = texts.mapInArrow(partial(_best, search=search, top=top), f"item long, id {id_type}, score long")
-        best = _ranked(best.withColumn("slice", F.pmod(F.xxhash64("id"), F.lit(SLICES))), top, "item", "slice")
+        best = _ranked(best.withColumn("slice", F.pmod(F.spark_partition_id(), F.lit(SLICES))), top, "item", "slice")
         names = spark.createDataFrame([(i, r["item_id"]) for i, r in enumerate(some)], f"item long, item_id {asked.schema['item_id'].dataType.simpleString()}")
         found.append(_ranked(best, top, "item").join(F.broadcast(names), "item"))
     out = found[0] if found else spark.createDataFrame([], f"item_id {asked.schema['item_id'].dataType.simpleString()}, rank int, id {id_type}, score long")
