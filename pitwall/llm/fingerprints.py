@@ -82,9 +82,9 @@ def _lookups(prints: DataFrame) -> DataFrame:
 
 def _dealt(lookups: DataFrame, most: int) -> DataFrame:
     """Split halves with more than ``most`` entries: each two parts meet once, and questions meet every part."""
-    large = lookups.where("not asks").groupBy("half").count().where(F.col("count") > most).select(
-        "half", F.ceil(F.col("count") / most).cast("int").alias("parts")
-    )
+    counted = lookups.where("not asks").groupBy("half").count()
+    # Stored, so that Spark knows its size and leaves the lookups where they are.
+    large = store(counted.where(F.col("count") > most).select("half", F.ceil(F.col("count") / most).cast("int").alias("parts")))
     parts = F.coalesce("parts", F.lit(1))
     own = F.pmod(F.xxhash64("print"), parts).cast("int")
     meets = F.transform(
