@@ -126,7 +126,7 @@ def pack_sequences(
     ))
     totals = encoded.groupBy("part").agg(F.sum("n").alias("total"))  # a row for each task
     before = totals.select("part", (F.sum("total").over(Window.orderBy("part")) - F.col("total")).alias("before"))
-    placed = encoded.join(before, "part").select("id", (F.col("before") + F.col("first")).alias("first"), "n", "tokens")
+    placed = encoded.join(F.broadcast(before), "part").select("id", (F.col("before") + F.col("first")).alias("first"), "n", "tokens")
     out = placed.mapInArrow(
         partial(_cut, length=length),
         f"id {id_type}, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary",
