@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pitwall.operators import clean as C
 from pitwall.operators.validate import validate_rows
+from pitwall.sources.bronze_layout import read_bronze_layout
 from pitwall.sources.tables import read_lap_feed
 
 
@@ -40,6 +41,25 @@ def failed_seasons(spark: SparkSession, root: str) -> DataFrame:
     return C.failed_seasons(C.typed_laps(C.first_deliveries(read_lap_feed(spark, root))))
 
 
+def silver_from_bronze_files(spark: SparkSession, bronze_root: str) -> DataFrame:
+    """Strict silver from bronze stored one file per session, whatever types the files use."""
+    return C.clean_laps(read_bronze_layout(spark, bronze_root))
+
+
+def write_seasons(df: DataFrame, root: str) -> None:
+    """Replace the series and seasons that ``df`` has rows of.
+
+    Spark writes a season from one task, or from several if it is large.
+    """
+    (
+        df.hint("rebalance", "series", "season")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("series", "season")
+        .parquet(root)
+    )
+
+
 def write_silver(
     feed: DataFrame, silver_root: str, round_key: bool = False
 ) -> DataFrame:
@@ -52,27 +72,25 @@ def write_silver(
     typed = C.typed_laps(C.first_deliveries(feed, round_key=round_key))
     bad = C.failed_seasons(typed)
     good = typed.join(bad, ["series", "season"], "left_anti").select(*C.SILVER_COLUMNS)
-    (
-        good.repartition("series", "season")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("series", "season")
-        .parquet(silver_root)
-    )
+    write_seasons(good, silver_root)
     return bad
 
 
 def write_lenient_silver(feed: DataFrame, silver_root: str, quarantine_root: str) -> None:
-    """Write lenient silver and the quarantine table, both by series and season."""
+    """Write lenient silver and the quarantine table, both by series and season.
+
+    A season without bad rows gets a quarantine row that is null but for its season, so
+    that rows of an earlier run don't stay; ``read_quarantine`` passes over it.
+    """
     silver, quarantine = C.split_lenient(feed)
-    for df, path in ((silver, silver_root), (quarantine, quarantine_root)):
-        (
-            df.repartition("series", "season")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("series", "season")
-            .parquet(path)
-        )
+    write_seasons(silver, silver_root)
+    seasons = feed.select("series", "season").distinct()
+    write_seasons(seasons.join(quarantine, ["series", "season"], "left"), quarantine_root)
+
+
+def read_quarantine(spark: SparkSession, quarantine_root: str) -> DataFrame:
+    """Stored rows that lenient cleaning set aside."""
+    return spark.read.parquet(quarantine_root).where(F.col("row_order").isNotNull())
 
 
 def read_silver(spark: SparkSession, silver_root: str) -> DataFrame:
