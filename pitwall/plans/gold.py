@@ -6,12 +6,15 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pitwall import SEASON_KEY
 from pitwall.operators import clean as C
 from pitwall.operators import standings as S
 from pitwall.operators.report import round_report as _round_report
 from pitwall.session import materialize
 from pitwall.sinks import exports
+from pitwall.sources.stored import read_standings
 from pitwall.sources.tables import read_calendar, read_lap_feed
+from pitwall.streaming.storage import rows_in
 
 
 def report_from_feed(feed: DataFrame) -> DataFrame:
@@ -41,8 +44,25 @@ def leader_summary(
     tagline: str = "Live standings after the latest round",
     now: dt.datetime | str | None = None,
 ) -> DataFrame:
-    """Website document naming each season's championship leader."""
-    return S.leader_documents(driver_standings(spark, root), title, tagline, now)
+    """Website document naming each season's championship leader.
+
+    Fails if a series that has landed laps has no standings at all.
+    """
+    drivers = materialize(driver_standings(spark, root))
+    require_standings(read_lap_feed(spark, root), drivers)
+    return S.leader_documents(drivers, title, tagline, now)
+
+
+class NoStandings(ValueError):
+    """Raised when a series has nothing to publish."""
+
+
+def require_standings(laps: DataFrame, drivers: DataFrame) -> None:
+    """Fail unless every series of ``laps``, and at least one, has standings."""
+    missing = laps.select("series").distinct().join(drivers, "series", "left_anti")
+    names = [r["series"] for r in missing.take(20)]
+    if names or drivers.isEmpty():
+        raise NoStandings(f"no standings to publish: {', '.join(map(str, names)) or 'no laps at all'}")
 
 
 def report_json_export(spark: SparkSession, root: str) -> DataFrame:
@@ -98,26 +118,47 @@ def write_gold(
     title: str = "Championship leader",
     tagline: str = "Live standings after the latest round",
     now: dt.datetime | str | None = None,
+    feed: DataFrame | None = None,
 ) -> None:
     """Write reports, standings and leader documents under ``gold_root``.
 
-    Layout: ``reports/`` and ``report_json/`` by session key,
+    Fails before it writes if a series of ``feed`` (by default of ``silver``) has no
+    standings.  See :func:`write_tables` and :func:`publish_leaders` for what is written.
+    """
+    report = materialize(_round_report(silver))
+    require_standings(silver if feed is None else feed, S.driver_standings(report))
+    write_tables(report, gold_root)
+    publish_leaders(spark, gold_root, report, title, tagline, now)
+
+
+def write_tables(report: DataFrame, gold_root: str) -> None:
+    """Write reports and standings, replacing only the seasons that ``report`` has.
+
+    Layout: ``reports/`` and ``report_json/`` by session key, and
     ``driver_standings/``, ``team_standings/``, ``standings_json/``,
-    ``team_standings_json/`` and ``leader/`` by series and season, each
-    replacing only the partitions this run rebuilds.  Every season present in
-    ``silver`` is rebuilt whole, since a new round can change earlier reports.
+    ``team_standings_json/`` and ``standings_csv/`` by series and season.  Every season
+    is written whole, since a new round can change earlier reports.
     """
     base = gold_root.rstrip("/")
-    report = materialize(_round_report(silver))
     exports.write_reports(report, f"{base}/reports", f"{base}/report_json")
-    drivers = S.driver_standings(report)
-    teams = S.team_standings(drivers)
-    exports.write_driver_standings(
-        drivers, f"{base}/driver_standings", f"{base}/standings_json"
-    )
-    exports.write_team_standings(teams, f"{base}/team_standings", f"{base}/team_standings_json")
+    drivers = materialize(S.driver_standings(report))
+    exports.write_driver_standings(drivers, f"{base}/driver_standings", f"{base}/standings_json")
+    exports.write_team_standings(S.team_standings(drivers), f"{base}/team_standings", f"{base}/team_standings_json")
     exports.write_standings_csv(drivers, f"{base}/standings_csv")
-    docs = S.leader_documents(drivers, title, tagline, now)
-    if docs.isEmpty():
-        raise ValueError("no standings to publish: every season failed cleaning or has no laps")
-    exports.write_leader_documents(docs, f"{base}/leader")
+
+
+def publish_leaders(
+    spark: SparkSession,
+    gold_root: str,
+    seasons: DataFrame,
+    title: str = "Championship leader",
+    tagline: str = "Live standings after the latest round",
+    now: dt.datetime | str | None = None,
+) -> None:
+    """Write a leader document to ``leader/`` for each of ``seasons``, from the stored standings."""
+    base = gold_root.rstrip("/")
+    drivers = read_standings(spark, f"{base}/driver_standings")
+    if drivers is None:
+        raise NoStandings(f"no stored standings under {base}")
+    chosen = rows_in(drivers, seasons.select(*SEASON_KEY).distinct(), SEASON_KEY)
+    exports.write_leader_documents(S.leader_documents(chosen, title, tagline, now), f"{base}/leader")

@@ -68,9 +68,8 @@ def read_bronze(spark: SparkSession, bronze_root: str) -> DataFrame | None:
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return None
         raise
-    return df.withColumn("season", F.col("season").cast("long")).withColumn(
-        "round_number", F.col("round_number").cast("long")
-    )
+    kinds = {"series": "string", "season": "long", "round_number": "long"}
+    return df.withColumns({c: F.col(c).cast(kind) for c, kind in kinds.items()})
 
 
 class IngestFailed(RuntimeError):
@@ -81,6 +80,18 @@ def run_ingest(
     spark: SparkSession, root: str, bronze_root: str, manifest_root: str,
     as_of: dt.datetime | str | None = None, force: bool = False,
     skip_existing: bool = True, require_data: bool = True, backfill: bool = False,
+) -> DataFrame:
+    """Load planned sessions of a landing folder into bronze; see :func:`load_sessions`."""
+    return load_sessions(
+        read_calendar(spark, root), read_lap_feed(spark, root), bronze_root, manifest_root,
+        as_of, force, skip_existing, require_data, backfill,
+    )
+
+
+def load_sessions(
+    calendar: DataFrame, feed: DataFrame, bronze_root: str, manifest_root: str,
+    as_of: dt.datetime | str | None = None, force: bool = False,
+    skip_existing: bool = True, require_data: bool = True, backfill: bool = False,
 ) -> DataFrame:
     """Load planned sessions into bronze and save the run's manifest.
 
@@ -88,8 +99,7 @@ def run_ingest(
     any planned session failed.  A rerun after a stop sees the sessions that
     were committed and, under ``skip_existing``, does not load them again.
     """
-    calendar = read_calendar(spark, root)
-    feed = read_lap_feed(spark, root)
+    spark = feed.sparkSession
     if I.completed_schedule(calendar, as_of).isEmpty():
         raise IngestFailed("the calendar has no completed round by the run clock")
     bronze = read_bronze(spark, bronze_root)

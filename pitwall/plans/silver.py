@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pitwall.operators import clean as C
 from pitwall.operators.validate import validate_rows
+from pitwall.session import materialize
 from pitwall.sources.bronze_layout import read_bronze_layout
 from pitwall.sources.tables import read_lap_feed
 
@@ -70,7 +71,7 @@ def write_silver(
     the failed (series, season) pairs, which the caller reports.
     """
     typed = C.typed_laps(C.first_deliveries(feed, round_key=round_key))
-    bad = C.failed_seasons(typed)
+    bad = materialize(C.failed_seasons(typed) if round_key else C.failed_seasons_of_feed(feed))
     good = typed.join(bad, ["series", "season"], "left_anti").select(*C.SILVER_COLUMNS)
     write_seasons(good, silver_root)
     return bad
@@ -95,10 +96,9 @@ def read_quarantine(spark: SparkSession, quarantine_root: str) -> DataFrame:
 
 def read_silver(spark: SparkSession, silver_root: str) -> DataFrame:
     """Stored silver with its partition columns back in the silver order."""
+    kinds = {"series": "string", "season": "long"}
     df = spark.read.parquet(silver_root)
-    return df.select(
-        *[F.col(c).cast("long") if c == "season" else F.col(c) for c in C.SILVER_COLUMNS]
-    )
+    return df.select(*[F.col(c).cast(kinds[c]) if c in kinds else F.col(c) for c in C.SILVER_COLUMNS])
 
 
 def upsert_silver(spark: SparkSession, root: str, watermark: int | None = None) -> DataFrame:

@@ -23,10 +23,9 @@ def read_parquet_tree(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _long_keys(df: DataFrame) -> DataFrame:
-    for c in ("season", "round_number"):
-        if c in df.columns:
-            df = df.withColumn(c, F.col(c).cast("long"))
-    return df
+    """Keys as in other tables; Spark infers the types of partition columns from folder names."""
+    kinds = {"series": "string", "season": "long", "round_number": "long"}
+    return df.withColumns({c: F.col(c).cast(kind) for c, kind in kinds.items() if c in df.columns})
 
 
 def read_silver_season(
