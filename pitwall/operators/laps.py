@@ -317,14 +317,45 @@ def deleted_laps_summary(feed: DataFrame) -> DataFrame:
     return counts.join(top, [*SEASON_KEY, "DriverNumber"], "left")
 
 
+#: Digits of the track-status text that stand for each kind of interruption.
+TRACK_STATES = {"sc": "4", "vsc": "67", "red": "5", "yellow": "2"}
+
+
+def track_status_periods(laps: DataFrame) -> DataFrame:
+    """When each kind of interruption was on, pieced together from all cars' laps.
+
+    ``laps`` have ``TrackStatusText`` and ``LapStartTime``.  A lap only says that a state
+    held at some time between its start and its end, so a period is a longest stretch of
+    session time that such laps cover without a gap; laps that only touch belong
+    together.  Laps that end before they start are passed over.  A window holds the laps
+    of one session and state.
+    """
+    held = F.filter(
+        F.array(*(F.when(F.col("TrackStatusText").rlike(f"[{digits}]"), F.lit(state)) for state, digits in TRACK_STATES.items())),
+        lambda state: state.isNotNull(),
+    )
+    spans = laps.where(F.col("Time") >= F.col("LapStartTime")).select(
+        *SESSION_KEY, F.explode(held).alias("status"), F.col("LapStartTime").alias("start"), F.col("Time").alias("end"), "LapNumber", "DriverNumber"
+    )
+    order = Window.partitionBy(*SESSION_KEY, "status").orderBy("start", "end")
+    covered = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.when(F.col("start") <= F.col("covered"), 0).otherwise(1)
+    numbered = spans.withColumn("covered", covered).withColumn("begins", begins)
+    period = F.sum("begins").over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("period_no")
+    return numbered.select("*", period).groupBy(*SESSION_KEY, "status", "period_no").agg(
+        F.min("start").alias("start_ns"), F.max("end").alias("end_ns"), F.min("LapNumber").alias("first_lap"),
+        F.max("LapNumber").alias("last_lap"), F.countDistinct("DriverNumber").alias("cars"),
+    )
+
+
 def lenient_race_laps_with_status(feed: DataFrame) -> DataFrame:
-    """Race laps from lenient silver with the trimmed raw track-status text."""
+    """Race laps from lenient silver with the trimmed raw track-status text and the lap's start."""
     from pitwall.operators.clean import SILVER_COLUMNS, race_laps, typed_laps
 
     kept = first_deliveries(feed)
     kept = kept.withColumn("_ts_text", strip_text(F.col("TrackStatus").cast("string")))
-    silver = typed_laps(kept, passthrough=("_ts_text",)).where(F.size("_bad") == 0)
-    return race_laps(silver.select(*SILVER_COLUMNS, "_ts_text")).withColumnRenamed(
+    silver = typed_laps(kept, passthrough=("_ts_text", "LapStartTime")).where(F.size("_bad") == 0)
+    return race_laps(silver.select(*SILVER_COLUMNS, "_ts_text", "LapStartTime")).withColumnRenamed(
         "_ts_text", "TrackStatusText"
     )
 

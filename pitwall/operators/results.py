@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall import SESSION_KEY
-from pitwall.functions.numbers import decimal_to_long, truncate_to_long
+from pitwall.functions.numbers import decimal_to_long, nan_to_null, truncate_to_long
 
 RESULT_COPY_KEY = [*SESSION_KEY, "DriverNumber", "published_at"]
 
@@ -28,6 +28,37 @@ def latest_results(results: DataFrame) -> DataFrame:
     ).withColumn("version_size", F.count(F.lit(1)).over(w)).drop("_latest")
 
 
+RESULT_VALUES = ["Abbreviation", "TeamName", "Position", "ClassifiedPosition", "Status"]
+
+
+def results_history(results: DataFrame) -> DataFrame:
+    """Every car's published results with the time each was valid.
+
+    A session is published in versions, each a whole classification.  Versions that
+    follow one another and say the same of a car become one row, valid from the first of
+    them until the next version of the session.  A car that a version leaves out has no
+    result while that version is valid.
+    """
+    rows = results.select(*SESSION_KEY, "DriverNumber", "published_at", *RESULT_VALUES).withColumn("Position", nan_to_null("Position"))
+    published = Window.partitionBy(*SESSION_KEY).orderBy("published_at")
+    versions = rows.select(*SESSION_KEY, "published_at").distinct().select(
+        "*", F.row_number().over(published).alias("version"), F.lead("published_at").over(published).alias("replaced_at")
+    )
+    car = Window.partitionBy(*SESSION_KEY, "DriverNumber").orderBy("version")
+    said = F.struct(*RESULT_VALUES)
+    goes_on = (F.lag("version").over(car) == F.col("version") - 1) & F.lag(said).over(car).eqNullSafe(said)
+    runs = rows.distinct().join(versions, [*SESSION_KEY, "published_at"]).withColumn("new", F.when(goes_on, 0).otherwise(1))
+    runs = runs.withColumn("run", F.sum("new").over(car.rowsBetween(Window.unboundedPreceding, 0)))
+    return runs.groupBy(*SESSION_KEY, "DriverNumber", "run", *RESULT_VALUES).agg(
+        F.min("published_at").alias("valid_from"), F.max_by("replaced_at", "version").alias("valid_to")
+    ).select(*SESSION_KEY, "DriverNumber", "valid_from", "valid_to", *RESULT_VALUES)
+
+
+def results_at(history: DataFrame, instant: F.Column) -> DataFrame:
+    """The classifications that were valid at an instant, from :func:`results_history`."""
+    return history.where((F.col("valid_from") <= instant) & (F.col("valid_to").isNull() | (F.col("valid_to") > instant)))
+
+
 def results_head(results: DataFrame, n: int = 5) -> DataFrame:
     """Top ``n`` of each session's official classification."""
     latest = latest_results(results)

@@ -18,6 +18,7 @@ from pitwall import SESSION_KEY
 from pitwall.functions.numbers import decimal_to_long, nan_to_null, truncate_to_long
 from pitwall.functions.text import clean_text
 from pitwall.operators.common import first_per_key
+from pitwall.session import written
 
 CAR_KEY = [*SESSION_KEY, "DriverNumber"]
 SAMPLE_KEY = [*CAR_KEY, "SessionTime"]
@@ -136,9 +137,11 @@ def speed_trace(samples: DataFrame, spans: DataFrame) -> DataFrame:
     """Speed against distance along each car's fastest lap of each session.
 
     Distance is the running sum of ``Speed / 3.6`` times the seconds since the
-    previous sample, the first interval counted from the lap start.
+    previous sample, the first interval counted from the lap start.  ``samples`` may
+    hold re-sent copies: only samples of the fastest laps are shuffled, and copies then
+    lie side by side.
     """
-    fast = fastest_laps(spans)
+    fast = written(fastest_laps(spans))
     with_speed = samples.where(F.col("Speed").isNotNull()).select(
         *CAR_KEY, "SessionTime", "Speed"
     )
@@ -147,13 +150,36 @@ def speed_trace(samples: DataFrame, spans: DataFrame) -> DataFrame:
         & (F.col("SessionTime") <= F.col("LapEndTime"))
     )
     w = Window.partitionBy(*CAR_KEY).orderBy("SessionTime")
-    prev = F.coalesce(F.lag("SessionTime").over(w), F.col("LapStartTime"))
-    step = F.col("Speed") / F.lit(3.6) * (F.col("SessionTime") - prev) / F.lit(1e9)
-    traced = on_lap.withColumn("_step", step)
+    prev = F.lag("SessionTime").over(w)
+    step = F.col("Speed") / F.lit(3.6) * (F.col("SessionTime") - F.coalesce(prev, F.col("LapStartTime"))) / F.lit(1e9)
+    traced = on_lap.withColumn("_step", step).withColumn("_copy", F.coalesce(prev == F.col("SessionTime"), F.lit(False)))
     return traced.select(
         *CAR_KEY, "LapNumber", "SessionTime", "Speed",
         F.sum("_step").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("Distance"),
-        "LapStartTime", "LapTime",
+        "LapStartTime", "LapTime", "_copy",
+    ).where("not _copy").drop("_copy")
+
+
+def track_dominance(trace: DataFrame, sectors: int = 25) -> DataFrame:
+    """The quickest car in each of ``sectors`` equal parts of the lap, per session.
+
+    Each car's trace is cut by its own length, so cars whose traces differ in length
+    still meet in the same part of the track.  A car's speed in a part is the mean over
+    its samples.  Traces come partitioned by car, and only means are shuffled again.
+    """
+    length = F.max("Distance").over(Window.partitionBy(*CAR_KEY))
+    part = F.floor(sectors * F.col("Distance") / F.col("_length")) + 1
+    cut = trace.select(*CAR_KEY, "Speed", "Distance", length.alias("_length")).where("_length > 0")
+    cars = cut.groupBy(*CAR_KEY, F.greatest(F.lit(1), F.least(F.lit(sectors), part)).cast("long").alias("mini_sector")).agg(
+        F.avg("Speed").alias("speed")
+    )
+    best = cars.groupBy(*SESSION_KEY, "mini_sector").agg(
+        F.array_sort(F.collect_list(F.struct((-F.col("speed")).alias("slow"), "DriverNumber"))).alias("best")  # a row per car
+    )
+    return best.select(
+        *SESSION_KEY, "mini_sector", F.col("best")[0]["DriverNumber"].alias("DriverNumber"),
+        (-F.col("best")[0]["slow"]).alias("speed_kmh"), (-F.get("best", F.lit(1))["slow"]).alias("second_kmh"),
+        F.size("best").cast("long").alias("cars"),
     )
 
 
@@ -167,6 +193,7 @@ def speed_trace_delta(trace: DataFrame) -> DataFrame:
     holds one lap per car (the fastest), so it is bounded by grid x samples
     per lap.
     """
+    trace = written(trace)
     cars = trace.groupBy(*CAR_KEY).agg(F.min("LapTime").alias("lt"))
     ref = cars.groupBy(*SESSION_KEY).agg(
         F.min_by("DriverNumber", F.struct("lt", "DriverNumber")).alias("ref_driver")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.operators import clean as C
 from pitwall.operators import laps as L
+from pitwall.operators import strategy as G
 from pitwall.sources.tables import read_lap_feed
 
 
@@ -47,6 +48,17 @@ def pit_stops(spark: SparkSession, root: str) -> DataFrame:
     return L.pit_stops(_race_laps(spark, root))
 
 
+def undercut_duels(spark: SparkSession, root: str) -> DataFrame:
+    """Who is ahead after both have stopped, when a car stops before the one just ahead."""
+    laps = _race_laps(spark, root)
+    return G.undercut_duels(L.pit_stops(laps), L.gaps_by_lap(laps))
+
+
+def tyre_strategy_patterns(spark: SparkSession, root: str) -> DataFrame:
+    """Orders of tyre compounds in at least 5 percent of a season's race strategies."""
+    return G.tyre_strategy_patterns(L.stint_summary(_race_laps(spark, root)))
+
+
 def sector_bests(spark: SparkSession, root: str) -> DataFrame:
     """Fastest sector times per session and who set them."""
     return L.sector_bests(_race_laps(spark, root))
@@ -77,6 +89,11 @@ def track_status_summary(spark: SparkSession, root: str) -> DataFrame:
     return L.track_status_summary(L.lenient_race_laps_with_status(read_lap_feed(spark, root)))
 
 
+def track_status_periods(spark: SparkSession, root: str) -> DataFrame:
+    """When the safety car, virtual safety car, red or yellow flags were out."""
+    return L.track_status_periods(L.lenient_race_laps_with_status(read_lap_feed(spark, root)))
+
+
 def compound_usage(spark: SparkSession, root: str) -> DataFrame:
     """Laps per tyre compound per team and season."""
     return L.compound_usage(_race_laps(spark, root))

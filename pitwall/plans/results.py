@@ -14,6 +14,11 @@ def results_head(spark: SparkSession, root: str) -> DataFrame:
     return R.results_head(read_results(spark, root))
 
 
+def results_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every published version of each car's result with the time it was valid."""
+    return R.results_history(read_results(spark, root))
+
+
 def positions_gained(spark: SparkSession, root: str) -> DataFrame:
     """Places gained from the grid to the lap-derived finish."""
     return R.positions_gained(round_report(spark, root), read_results(spark, root))

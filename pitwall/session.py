@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -78,6 +80,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def written(df: DataFrame) -> DataFrame:
+    """A table written to the shared scratch folder and read back.
+
+    Cuts lineage like :func:`materialize`.  Spark also knows the size of the result, so
+    a join broadcasts it if it is small, and doesn't shuffle the other side.
+    """
+    path = scratch_path(df.sparkSession, f"written-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def scratch_path(spark: SparkSession, *parts: str) -> str:
     """A path under the shared checkpoint folder for job-owned state."""
     root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
