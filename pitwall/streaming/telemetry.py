@@ -46,16 +46,16 @@ def _window_aggregate(samples: DataFrame) -> DataFrame:
     )
 
 
-class WindowUpserter:
-    """``foreachBatch`` writer merging updated windows into a session-partitioned table.
+class TableUpserter:
+    """``foreachBatch`` writer merging updated rows into a session-partitioned table.
 
-    Each batch carries the full current value of every window it changed;
+    Each batch carries the full current value of every ``key`` it changed;
     the touched session partitions are rewritten with those rows replacing
     the stored ones, so replaying a batch gives the same table.
     """
 
-    def __init__(self, path: str):
-        self.path = path
+    def __init__(self, path: str, key: list[str]):
+        self.path, self.key = path, key
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -71,8 +71,8 @@ class WindowUpserter:
                 ).select(*updated.columns)
                 sessions = updated.select(*SESSION_KEY).distinct()
                 old = rows_in(stored, sessions, SESSION_KEY)
-                keys = updated.select(*[F.col(c).alias(f"_u_{c}") for c in WINDOW_KEY])
-                cond = [F.col(c).eqNullSafe(F.col(f"_u_{c}")) for c in WINDOW_KEY]
+                keys = updated.select(*[F.col(c).alias(f"_u_{c}") for c in self.key])
+                cond = [F.col(c).eqNullSafe(F.col(f"_u_{c}")) for c in self.key]
                 kept = old.join(keys, cond, "left_anti")
                 # The merge reads the partitions it replaces: cut the lineage first.
                 merged = materialize(kept.unionByName(updated))
@@ -92,7 +92,7 @@ def stream_windows(
     once = samples.dropDuplicates(SAMPLE_KEY).withColumn("Speed", nan_to_null("Speed"))
     writer = (
         _window_aggregate(once).writeStream.outputMode("update")
-        .foreachBatch(WindowUpserter(out_path))
+        .foreachBatch(TableUpserter(out_path, WINDOW_KEY))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer

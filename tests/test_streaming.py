@@ -6,6 +6,7 @@ import tempfile
 import time
 from pathlib import Path
 
+import numpy as np
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -14,10 +15,14 @@ from pitwall.operators import clean as C
 from pitwall.operators import live as V
 from pitwall.operators.report import round_report
 from pitwall.operators.standings import driver_standings
+from pitwall.operators import telemetry as T
 from pitwall.operators.telemetry import clean_samples, speed_windows
+from pitwall.streaming import lap_telemetry as SJ
 from pitwall.streaming import laps as SL
 from pitwall.streaming import telemetry as ST
 from pitwall.streaming.sources import landing_stream
+from tests.conftest import rows_of
+from tests.fixtures import NS, feed_frame, lap_row
 
 
 def _split(table_path: Path, out: Path, parts: int, order: str | None) -> list[Path]:
@@ -110,7 +115,7 @@ def test_telemetry_windows_restart(spark, roots):
 
 
 def test_standings_hidden_once_a_season_fails(spark):
-    from tests.fixtures import golden_feed, feed_frame, lap_row
+    from tests.fixtures import golden_feed
 
     landing = Path(tempfile.mkdtemp(prefix="landing-"))
     work = tempfile.mkdtemp(prefix="views-")
@@ -127,3 +132,71 @@ def test_standings_hidden_once_a_season_fails(spark):
             assert views.standings(spark).count() == 5
         _land(files, 2)
     assert views.standings(spark).count() == 0
+
+
+@pytest.mark.parametrize("ahead", ["laps", "samples", None])
+def test_lap_telemetry_whichever_stream_is_ahead(spark, roots, ahead):
+    """Both streams in parts, with a stop after each, and samples sent again."""
+    root, work = Path(roots["sf0.001"]), tempfile.mkdtemp(prefix="joined-")
+    landing = {name: Path(tempfile.mkdtemp(prefix=f"{name}-")) for name in ("laps", "samples")}
+    files = {
+        "laps": _split(root / "lap_feed.parquet", landing["laps"], 3, "row_order"),
+        "samples": _split(root / "car_telemetry.parquet", landing["samples"], 3, None),
+    }
+    files["samples"].append((landing["samples"] / "part-009.parquet", files["samples"][0][1]))
+    for step in range(1, 5):
+        for name in landing:
+            _land(files[name], 4 if name == ahead else step)
+        streams = [landing_stream(spark, str(landing[name]), max_files_per_trigger=1) for name in ("laps", "samples")]
+        SJ.stream_lap_telemetry(*streams, f"{work}/out", f"{work}/ckpt").awaitTermination()
+    placed = T.place_samples(T.samples_with_copies(spark.read.parquet(str(landing["samples"]))), T.lap_spans(spark.read.parquet(str(landing["laps"]))))
+    got, want = SJ.read_lap_telemetry(spark, f"{work}/out"), T.lap_telemetry_summary(placed)
+    assert got.dtypes == want.dtypes and rows_of(got) == rows_of(want) and got.count() > 0
+
+
+def test_a_bounded_state_forgets_and_gives_the_same_totals():
+    draw = np.random.default_rng(5)
+    for _ in range(40):  # invented laps of 100 that follow one another, the first of two deliveries counts
+        laps, samples = np.zeros(20, SJ.LAP), np.zeros(3000, SJ.SAMPLE)
+        laps["key"] = laps["number"] = laps["row"] = np.arange(20)
+        laps["start"], laps["end"], laps["top"] = np.arange(20) * 100, np.arange(1, 21) * 100, -np.inf
+        again = laps.copy()
+        again["row"] += 100
+        again["end"] += 7
+        laps = np.concatenate([laps, again])
+        samples["at"] = draw.integers(-50, 2100, 3000)
+        samples["speed"] = samples["at"] % 300
+        lateness = 150
+        arrival = {name: np.argsort(rows[at] + draw.uniform(0, lateness / 2, len(rows)) + 40 * (name == "laps") * (rows[at] > 0), kind="stable")
+                   for name, rows, at in (("laps", laps, "end"), ("samples", samples, "at"))}
+        whole, bounded, final = SJ.CarLaps(), SJ.CarLaps(), {}
+        cuts = np.sort(draw.uniform(0, 1, 12))
+        for begin, end in zip([0, *cuts], [*cuts, 1], strict=True):
+            parts = [rows[arrival[name][int(begin * len(rows)) : int(end * len(rows))]] for name, rows in (("laps", laps), ("samples", samples))]
+            whole.add(*parts, None)
+            bounded.add(*parts, lateness)
+            final |= {r["number"]: r for r in bounded.totals(bounded.samples)}
+            bounded.forget(lateness)
+        want = {r["number"]: r for r in whole.totals(whole.samples)}
+        assert {n: r["samples"] for n, r in final.items()} == {n: r["samples"] for n, r in want.items()}
+        assert {n: (r["speed"], r["top"]) for n, r in final.items()} == {n: (r["speed"], r["top"]) for n, r in want.items()}
+        assert len(bounded.samples) < 700 < len(whole.samples) and len(bounded.laps) < 8
+
+
+def test_alerts_of_stopped_cars_come_once_and_go(spark):
+    def lap(order, car, number, second, **more):
+        return lap_row(order, Driver=f"C{car}", DriverNumber=str(car), LapNumber=float(number), Time=second * NS, **more)
+
+    # Invented deliveries: car 2 stops after lap 1, car 3 seems to, and car 1 finishes.
+    first = [lap(i, 1, i, 100 * i) for i in range(1, 8)] + [lap(11, 2, 1, 105), lap(12, 3, 1, 110)]
+    late = [lap(20, 3, 2, 210), lap(21, 3, 3, 320), lap(22, 3, 4, 450), lap(23, 3, 5, 560), lap(24, 3, 6, 690)]
+    landing, work = Path(tempfile.mkdtemp(prefix="landing-")), tempfile.mkdtemp(prefix="stopped-")
+    files = [(landing / f"part-{i}.parquet", feed_frame(spark, rows).toArrow()) for i, rows in enumerate((first, late, [lap(30, 2, 2, 650)]))]
+    seen = []
+    for step in (1, 2, 3):
+        _land(files, step)
+        stream = landing_stream(spark, str(landing), max_files_per_trigger=1)
+        SL.start_lap_views(stream, f"{work}/out", f"{work}/ckpt", ["stopped"]).awaitTermination()
+        alerts = SL.LapViews(f"{work}/out", ["stopped"]).stopped(spark).collect()
+        seen.append(sorted((r.DriverNumber, r.last_lap, r.silent_from_ns // NS, r.resumed) for r in alerts))
+    assert seen == [[(2, 1, 105, False), (3, 1, 110, False)], [(2, 1, 105, False)], [(2, 1, 105, True)]]
