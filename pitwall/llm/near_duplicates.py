@@ -4,12 +4,14 @@ Each text is a set of shingles in one global order, rare ones first.  Two sets
 that are similar enough share a shingle among their first few (the prefix), so:
 
 1. equal sets become one node, however many documents have them;
-2. nodes of about one size that share a prefix shingle meet under the least of
-   them, their hub;
-3. the sets around a hub go into a trie.  A search walks it once for all sets with
+2. nodes that share a prefix shingle meet under the least of them, their hub, if
+   their sizes and the shingle's places leave room for enough others in common;
+3. around each hub, bitmaps of the sets bound what two of them can share, and nodes
+   without a possible partner leave before any text moves;
+4. the sets that stay go into a trie.  A search walks it once for all sets with
    a common beginning, and leaves a branch when even full agreement in what
    remains can't reach the threshold, or when the sets are already connected;
-4. links become connected components.
+5. links become connected components.
 
 No pair is written unless it is a link, and a tree of links stands for all links
 within a hub.
@@ -25,13 +27,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
+from pitwall.llm.key_filter import with_likely_partner
 from pitwall.llm.tables import ROW_KEY, read, store, with_row_key
 from pitwall.llm.word_hashes import Words, mix, row_slices, shingle_sets
 from pitwall.models.graph import connected_components
 
 #: Shingles are counted in so many bins, whatever the size of the corpus.
 BINS = 1 << 16
+#: Nodes with a shingle in common that are compared with one another; of more, all meet.
+COMPARED = 1000
 #: Sets that one trie holds; larger hubs are split into parts that meet in pairs.
 TRIE_SETS = 4000
 
@@ -80,6 +86,20 @@ def _ordered_sets(texts: pa.Array, width: int, levels: np.ndarray) -> tuple[np.n
 # --- nodes and hubs ---------------------------------------------------------
 
 
+#: Two hashes that stand for a whole set.
+SET = ["set_a", "set_b"]
+
+
+def _bitmaps(row: np.ndarray, token: np.ndarray, size: np.ndarray) -> pa.Array:
+    """For each set a bit for each of its shingles, among at least twice as many and a power of two."""
+    width = 1 << np.maximum(6, np.ceil(np.log2(np.maximum(1, 2 * size))).astype(np.int64))
+    first = np.cumsum(width) - width
+    bits = np.zeros(int(width.sum()), bool)
+    bits[first[row] + (token & (width[row] - 1).astype(np.uint64)).astype(np.int64)] = True
+    offsets = np.append(first, len(bits)) // 8
+    return pa.Array.from_buffers(pa.binary(), len(size), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(np.packbits(bits, bitorder="little"))])
+
+
 def _describe(batches: Iterator[pa.RecordBatch], width: int, percent: int, levels) -> Iterator[pa.RecordBatch]:
     """For each text: size and hash of its set, and the prefix."""
     for batch in batches:
@@ -92,31 +112,92 @@ def _describe(batches: Iterator[pa.RecordBatch], width: int, percent: int, level
             for seed in (1, 2):
                 total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(token, seed))])
                 sums.append(total[first[1:]] - total[first[:-1]])
-            node = pa.py_buffer(np.stack(sums, 1).tobytes())
-            nodes = pa.FixedSizeBinaryArray.from_buffers(pa.binary(16), part.num_rows, [None, node])
             length = np.where(size > 0, prefix_length(size, percent), 0)
             place = np.arange(len(token)) - first[row]
             prefix = token[place < length[row]]
             offsets = np.concatenate([[0], np.cumsum(length)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [*(part.column(c) for c in ("id", *ROW_KEY)), pa.array(size), nodes.cast(pa.binary()),
+                [*(part.column(c) for c in ("id", *ROW_KEY)), pa.array(size), _bitmaps(row, token, size), *(pa.array(x.view(np.int64)) for x in sums),
                  pa.ListArray.from_arrays(pa.array(offsets), pa.array(prefix.view(np.int64)))],
-                names=["id", *ROW_KEY, "size", "node", "prefix"],
+                names=["id", *ROW_KEY, "size", "bits", *SET, "prefix"],
             )
 
 
+def _prefix_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each shingle of a prefix; ``at`` is its place and the set's size."""
+    for batch in batches:
+        node, size = (batch.column(c).to_numpy() for c in ("node", "size"))
+        prefix = batch.column("prefix")
+        length = prefix.value_lengths().to_numpy(zero_copy_only=False)
+        row = np.repeat(np.arange(len(node)), length)
+        place = np.arange(len(row)) - np.repeat(np.cumsum(length) - length, length)
+        yield pa.RecordBatch.from_arrays([prefix.flatten(), pa.array(node[row]), pa.array(size[row] << 32 | place)], names=["key", "node", "at"])
+
+
+def _can_link(place: np.ndarray, size: np.ndarray, percent: int) -> np.ndarray:
+    """Which nodes have another for which the shingle can be the first of enough in common."""
+    rest = size - place
+    need = -(-percent * (size[:, None] + size) // (100 + percent))
+    fit = np.minimum(rest[:, None], rest) >= need
+    np.fill_diagonal(fit, False)
+    return fit.any(axis=1)
+
+
+def _meet(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Nodes with the hubs under which they can meet a similar one; rows of one key follow one another."""
+    held = np.zeros((4, 0), np.int64)  # the last key's rows so far
+    crowd = None  # a key with too many nodes to compare, and its hub
+
+    def close(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The memberships of whole keys."""
+        first = np.flatnonzero(np.diff(rows[0], prepend=rows[0][:1] - 1))
+        count = np.diff([*first, rows.shape[1]])
+        nodes, hubs = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        twos = first[count == 2]  # most are pairs
+        rest = [rows[3][twos + i] - rows[2][twos + i] for i in (0, 1)]
+        fit = np.minimum(*rest) >= -(-percent * (rows[3][twos] + rows[3][twos + 1]) // (100 + percent))
+        for i in (0, 1):
+            nodes.append(rows[1][twos[fit] + i])
+            hubs.append(rows[1][twos[fit]])
+        for at, n in zip(first[count > 2].tolist(), count[count > 2].tolist(), strict=True):
+            own = rows[1][at : at + n]
+            if n <= COMPARED:
+                own = own[_can_link(rows[2][at : at + n], rows[3][at : at + n], percent)]
+            nodes.append(own)
+            hubs.append(np.repeat(own[:1], len(own)))
+        return np.concatenate(nodes), np.concatenate(hubs)
+
+    def batch_of(nodes: np.ndarray, hubs: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(hubs)], names=["node", "hub"])
+
+    for batch in batches:
+        key, node, at = (batch.column(c).to_numpy() for c in ("key", "node", "at"))
+        rows = np.stack([key, node, at & 0xFFFFFFFF, at >> 32])
+        if crowd is not None:
+            more = int(np.searchsorted(rows[0] != crowd[0], True))
+            yield batch_of(rows[1][:more], np.full(more, crowd[1]))
+            rows = rows[:, more:]
+            if not rows.shape[1]:
+                continue
+            crowd = None
+        rows = np.concatenate([held, rows], axis=1)
+        if not rows.shape[1]:
+            continue
+        last = int(np.searchsorted(rows[0], rows[0][-1]))
+        held = rows[:, last:]
+        yield batch_of(*close(rows[:, :last]))
+        if held.shape[1] > COMPARED:
+            crowd = (held[0][0], held[1][0])
+            yield batch_of(held[1], np.full(held.shape[1], crowd[1]))
+            held = held[:, :0]
+    yield batch_of(*close(held))
+
+
 def _hubs(nodes: DataFrame, percent: int) -> DataFrame:
     """Nodes with the hubs under which they can meet a similar one."""
-    # Sizes are classed by powers of two; a set also joins the class of the largest one it can match.
-    sizes = F.array_distinct(F.array(*(F.floor(F.log2(F.col("size") * x)).cast("int") for x in (1.0, 100 / percent + 1e-9))))
-    held = nodes.select("node", F.explode("prefix").alias("token"), sizes.alias("classes")).select(
-        "node", "token", F.explode("classes").alias("class")
-    )
-    least = store(
-        held.groupBy("token", "class").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
-        .where("hub != last").drop("last")
-    )
-    return held.join(least, ["token", "class"]).select("node", "hub").distinct()
+    rows = nodes.select("node", "size", "prefix").mapInArrow(_prefix_rows, "key long, node long, at long")
+    dealt = rows.repartition("key").sortWithinPartitions("key", "node")
+    return dealt.mapInArrow(partial(_meet, percent=percent), "node long, hub long").distinct()
 
 
 def _dealt(members: DataFrame, most: int) -> DataFrame:
@@ -133,6 +214,57 @@ def _dealt(members: DataFrame, most: int) -> DataFrame:
     return members.join(large, "hub", "left").select("node", "hub", F.explode(meets).alias("part"))
 
 
+def with_possible_partner(size: np.ndarray, bitmaps: list[bytes], percent: int) -> np.ndarray:
+    """Which sets may be similar to another of the group.
+
+    A bit that one bitmap has and the other hasn't is a shingle that isn't shared.
+    """
+    kept = np.zeros(len(size), bool)
+    width = np.array([len(b) for b in bitmaps])
+    for own in np.unique(width).tolist():
+        rows = np.flatnonzero((width == own) | (width == 2 * own))  # similar sets differ in width by one step at most
+        bits = np.zeros((len(rows), own // 8), np.uint64)
+        for i, r in enumerate(rows.tolist()):
+            for half in np.frombuffer(bitmaps[r], np.uint64).reshape(-1, own // 8):
+                bits[i] |= half
+        wider = rows[width[rows] != own]
+        for i in np.flatnonzero(width[rows] == own).tolist():
+            if kept[rows[i]] and kept[wider].all():  # others of its width look for partners themselves
+                continue
+            shared = np.minimum(
+                size[rows[i]] - np.bitwise_count(bits[i] & ~bits).sum(axis=1, dtype=np.int64),
+                size[rows] - np.bitwise_count(bits & ~bits[i]).sum(axis=1, dtype=np.int64),
+            )
+            fit = shared >= -(-percent * (size[rows[i]] + size[rows]) // (100 + percent))
+            fit[i] = False
+            if fit.any():
+                kept[rows[fit]] = kept[rows[i]] = True
+    return kept
+
+
+def _possible(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Memberships of nodes that may have a link around their hub; the rows of a hub's part follow one another."""
+    at, nodes, sizes, bitmaps = None, [], [], []
+
+    def close() -> pa.RecordBatch:
+        kept = np.array(nodes, np.int64)[with_possible_partner(np.array(sizes, np.int64), bitmaps, percent)]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.full(len(kept), at[0] if at else 0)), pa.array(np.full(len(kept), at[1] if at else 0, np.int32)), pa.array(kept)],
+            names=["hub", "part", "node"],
+        )
+
+    for batch in batches:
+        for hub, part, node, size, bits in zip(*(batch.column(c).to_pylist() for c in ("hub", "part", "node", "size", "bits")), strict=True):
+            if at != (hub, part):
+                if nodes:
+                    yield close()
+                at, nodes, sizes, bitmaps = (hub, part), [], [], []
+            nodes.append(node)
+            sizes.append(size)
+            bitmaps.append(bits)
+    yield close()
+
+
 # --- tries ------------------------------------------------------------------
 
 
@@ -240,7 +372,7 @@ def _links(batches: Iterator[pa.RecordBatch], width: int, percent: int, levels)
     def close() -> pa.RecordBatch:
         roots = linked_sets(sets, percent) if len(sets) > 1 else []
         linked = [(nodes[i], nodes[r]) for i, r in enumerate(roots) if i != r]
-        return pa.RecordBatch.from_arrays([pa.array([x[i] for x in linked], pa.binary()) for i in (0, 1)], names=["a", "b"])
+        return pa.RecordBatch.from_arrays([pa.array([x[i] for x in linked], pa.int64()) for i in (0, 1)], names=["a", "b"])
 
     for batch in batches:
         for rows in row_slices(batch.column("text")):
@@ -278,22 +410,26 @@ def near_duplicate_groups(
     id_type = keyed.schema["id"].dataType.simpleString()
     described = store(keyed.mapInArrow(
         partial(_describe, width=width, percent=percent, levels=levels),
-        f"id {id_type}, _key_a long, _key_b int, size long, node binary, prefix array<long>",
-    ))
+        f"id {id_type}, _key_a long, _key_b int, size long, bits binary, set_a long, set_b long, prefix array<long>",
+    ).withColumn("node", F.monotonically_increasing_id()))
     with_words = described.where("size > 0")
-    least = with_words.groupBy("node").agg(F.min(F.struct(*ROW_KEY)).alias("row"), F.min("id").alias("id"))
-    nodes = with_words.dropDuplicates(["node"])
-    members = _dealt(_hubs(nodes, percent), trie_sets)
-    texts = keyed.select(*ROW_KEY, "text").dropDuplicates(ROW_KEY)
-    met = members.join(least.select("node", "row.*"), "node").join(texts, ROW_KEY).select("hub", "part", "node", "text")
+    # Of rows with one set the first stands for all.
+    first = F.row_number().over(Window.partitionBy(*SET).orderBy("node"))
+    met = _dealt(_hubs(with_words.drop("bits").withColumn("copy", first).where("copy = 1"), percent), trie_sets)
+    met = met.join(described.select("node", "size", "bits"), "node").repartition("hub", "part").sortWithinPartitions("hub", "part")
+    members = store(met.mapInArrow(partial(_possible, percent=percent), "hub long, part int, node long"))
+    asked = members.join(described.select("node", *ROW_KEY), "node")
+    texts = with_likely_partner(keyed.select(*ROW_KEY, "text"), asked, ROW_KEY).dropDuplicates(ROW_KEY)
+    met = asked.join(texts, ROW_KEY).select("hub", "part", "node", "text")
     links = met.repartition("hub", "part").sortWithinPartitions("hub", "part", "node").mapInArrow(
-        partial(_links, width=width, percent=percent, levels=levels), "a binary, b binary"
+        partial(_links, width=width, percent=percent, levels=levels), "a long, b long"
     )
     roots = connected_components(store(links))
-    named = least.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root"), "id")
-    component = store(named).groupBy("root").agg(F.min("id").alias("component_id"))
-    answer = named.join(component, "root").select("node", "component_id")
-    return described.join(answer, "node", "left").select(
+    sets = with_words.groupBy(*SET).agg(F.min("node").alias("node"), F.min("id").alias("id"))
+    named = store(sets.join(roots, "node", "left").select(*SET, F.coalesce("root", "node").alias("root"), "id"))
+    component = named.groupBy("root").agg(F.min("id").alias("component_id"))
+    answer = named.join(component, "root").select(*SET, "component_id")
+    return described.join(answer, SET, "left").select(
         F.col("id").alias(id_column), F.col("size").alias("n_shingles"),
         F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"),
     )
