@@ -23,15 +23,15 @@ def _places(key: Column) -> list[Column]:
     return [F.shiftrightunsigned(key, 64 - BITS), key.bitwiseAND((1 << BITS) - 1)]
 
 
-def with_likely_partner(rows: DataFrame, partners: DataFrame, columns: list[str]) -> DataFrame:
-    """All rows whose ``columns`` occur in ``partners``, and few others."""
+def has_likely_partner(partners: DataFrame, columns: list[str]) -> Column:
+    """A condition that holds for all rows whose ``columns`` occur in ``partners``, and few others."""
     key = F.xxhash64(*columns)
     place = partners.select(F.explode(F.array(*_places(key))).alias("place"))
     words = place.groupBy(F.shiftright("place", 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(place & 63 as int))")).alias("bits"))
     found = words.toPandas()  # at most 2**20 rows
     bits = np.zeros(1 << (BITS - 6), np.uint64)
     bits[found["word"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64).view(np.uint64)
-    shared = rows.sparkSession.sparkContext.broadcast(bits)
+    shared = partners.sparkSession.sparkContext.broadcast(bits)
 
     @F.pandas_udf("boolean")
     def is_set(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
@@ -42,4 +42,4 @@ def with_likely_partner(rows: DataFrame, partners: DataFrame, columns: list[str]
                 hit &= (shared.value[at >> 6] >> (at & 63).astype(np.uint64)) & np.uint64(1) == 1
             yield pd.Series(hit)
 
-    return rows.where(is_set(*_places(key)))
+    return is_set(*_places(key))

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from pitwall.llm.key_filter import with_likely_partner
+from pitwall.llm.key_filter import has_likely_partner
 from pitwall.llm.tables import ROW_KEY, read, store, with_row_key
 from pitwall.llm.word_hashes import Words, mix, row_slices, shingle_sets
 from pitwall.models.graph import connected_components
@@ -392,20 +392,9 @@ def _links(batches: Iterator[pa.RecordBatch], width: int, percent: int, levels)
 # --- the operator -----------------------------------------------------------
 
 
-def near_duplicate_groups(
-    docs: DataFrame, width: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text",
-    trie_sets: int = TRIE_SETS,
-) -> DataFrame:
-    """For each row its id, n_shingles and component_id, the least id that links lead to.
-
-    Words are compared without regard to the case of A to Z.  Two texts link if
-    their sets of ``width``-word shingles have at least ``percent`` hundredths of
-    their union in common; a text with fewer words has its whole sequence as one
-    shingle.  Empty and null texts have no shingles and link with nothing, so each
-    is its own component.  Rows that repeat an id each get a result of their own
-    text.  A null id stays null where no other id is in the component.
-    """
-    keyed = with_row_key(docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")), "id", "text")
+def _grouped(docs: DataFrame, width: int, percent: int, trie_sets: int) -> DataFrame:
+    """Row keys, id and n_shingles of documents, with their component's root and least id; null without shingles."""
+    keyed = with_row_key(docs, "id", "text")
     levels = docs.sparkSession.sparkContext.broadcast(frequency_levels(keyed.select("text"), width))
     id_type = keyed.schema["id"].dataType.simpleString()
     described = store(keyed.mapInArrow(
@@ -419,7 +408,7 @@ def near_duplicate_groups(
     met = met.join(described.select("node", "size", "bits"), "node").repartition("hub", "part").sortWithinPartitions("hub", "part")
     members = store(met.mapInArrow(partial(_possible, percent=percent), "hub long, part int, node long"))
     asked = members.join(described.select("node", *ROW_KEY), "node")
-    texts = with_likely_partner(keyed.select(*ROW_KEY, "text"), asked, ROW_KEY).dropDuplicates(ROW_KEY)
+    texts = keyed.select(*ROW_KEY, "text").where(has_likely_partner(asked, ROW_KEY)).dropDuplicates(ROW_KEY)
     met = asked.join(texts, ROW_KEY).select("hub", "part", "node", "text")
     links = met.repartition("hub", "part").sortWithinPartitions("hub", "part", "node").mapInArrow(
         partial(_links, width=width, percent=percent, levels=levels), "a long, b long"
@@ -428,11 +417,50 @@ def near_duplicate_groups(
     sets = with_words.groupBy(*SET).agg(F.min("node").alias("node"), F.min("id").alias("id"))
     named = store(sets.join(roots, "node", "left").select(*SET, F.coalesce("root", "node").alias("root"), "id"))
     component = named.groupBy("root").agg(F.min("id").alias("component_id"))
-    answer = named.join(component, "root").select(*SET, "component_id")
-    return described.join(answer, SET, "left").select(
-        F.col("id").alias(id_column), F.col("size").alias("n_shingles"),
-        F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"),
-    )
+    answer = named.join(component, "root").select(*SET, "root", "component_id")
+    return described.join(answer, SET, "left").select(*ROW_KEY, "id", F.col("size").alias("n_shingles"), "root", "component_id")
+
+
+def near_duplicate_groups(
+    docs: DataFrame, width: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text",
+    trie_sets: int = TRIE_SETS,
+) -> DataFrame:
+    """For each row its id, n_shingles and component_id, the least id that links lead to.
+
+    Words are compared without regard to the case of A to Z.  Two texts link if
+    their sets of ``width``-word shingles have at least ``percent`` hundredths of
+    their union in common; a text with fewer words has its whole sequence as one
+    shingle.  Empty and null texts have no shingles and link with nothing, so each
+    is its own component.  Rows that repeat an id each get a result of their own
+    text.  A null id stays null where no other id is in the component.
+    """
+    given = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("id"))
+    return _grouped(given, width, percent, trie_sets).select(F.col("id").alias(id_column), "n_shingles", component.alias("component_id"))
+
+
+def without_near_duplicates(
+    docs: DataFrame, width: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text", trie_sets: int = TRIE_SETS
+) -> DataFrame:
+    """The documents with one row left of each group of near duplicates: that of the least id, null last.
+
+    Groups are those of :func:`near_duplicate_groups`.  Exactly one row stays of each,
+    also where ids are null or repeat, and whole rows too.  Texts without words aren't
+    duplicates of each other, so all of them stay.  Other columns stay as they are, but for
+    those named like ``ROW_KEY``, which go.
+    """
+    given = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    grouped = store(_grouped(given, width, percent, trie_sets).where("n_shingles > 0").select("root", *ROW_KEY, "id"))
+    order = F.struct(F.col("id").isNull(), "id", *ROW_KEY)
+    first = grouped.groupBy("root").agg(F.min(order).alias("first"))
+    keys = grouped.groupBy("root", *ROW_KEY, "id").agg(F.count(F.lit(1)).alias("rows")).join(first, "root")
+    keys = store(keys.select(*ROW_KEY, "rows", (F.col("first") == order).alias("stays")).where("rows > 1 or not stays"))
+    keyed = with_row_key(docs.drop(*ROW_KEY), id_column, text_column)
+    met = has_likely_partner(keys, ROW_KEY)
+    rest = keyed.where(met).join(keys, ROW_KEY, "left")
+    once = rest.where("stays").drop("rows", "stays").dropDuplicates(ROW_KEY)
+    others = rest.where("stays is null").drop("rows", "stays")
+    return keyed.where(~met).unionByName(others).unionByName(once).drop(*ROW_KEY)
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
