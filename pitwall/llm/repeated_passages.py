@@ -20,8 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitwall.llm.key_filter import has_likely_partner
 from pitwall.llm.repeats import repeated_rows, route
-from pitwall.llm.tables import ROW_KEY, read, with_row_key
+from pitwall.llm.tables import ROW_KEY, read, store, with_row_key
 from pitwall.llm.word_hashes import Words, mix, row_slices
 
 #: Perfect difference sets: each non-zero residue is the difference of one pair.
@@ -133,10 +134,15 @@ def remove_repeated_passages(
     """
     keyed = with_row_key(docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")), "id", "text")
     texts = keyed.select(*ROW_KEY, "text")
-    anchors = _places(texts.mapInArrow(partial(_anchors, window=window), _ROWS))
-    extended = _places(texts.join(anchors, ROW_KEY).mapInArrow(partial(_near_anchors, window=window), _ROWS))
+    # Most texts share nothing; they stay where they are while the others move to their places.
+    anchors = store(_places(texts.mapInArrow(partial(_anchors, window=window), _ROWS)))
+    anchored = texts.where(has_likely_partner(anchors, ROW_KEY)).join(anchors, ROW_KEY)
+    extended = store(_places(anchored.mapInArrow(partial(_near_anchors, window=window), _ROWS)))
     id_type = keyed.schema["id"].dataType.simpleString()
-    out = keyed.join(extended, ROW_KEY, "left").select("id", "text", "places").mapInArrow(
+    met = has_likely_partner(extended, ROW_KEY)
+    placed = keyed.where(met).join(extended, ROW_KEY, "left").select("id", "text", "places")
+    alone = keyed.where(~met).select("id", "text", F.lit(None).cast("array<int>").alias("places"))
+    out = placed.unionByName(alone).mapInArrow(
         partial(_without, window=window), f"id {id_type}, text string, n_words long, n_removed long"
     )
     return out.select(F.col("id").alias(id_column), F.col("text").alias(text_column), "n_words", "n_removed")
