@@ -152,3 +152,16 @@ def laps_to_load(feed: DataFrame, plan: DataFrame, as_of: dt.datetime | str | No
     return rows.join(chosen, SESSION_KEY, "left_semi").withColumn(
         "loaded_at_utc", clock_text(as_of)
     )
+
+
+def season_progress(calendar: DataFrame, bronze: DataFrame, reports: DataFrame, as_of: dt.datetime | str | None = None) -> DataFrame:
+    """How far each season has come: rounds run by the clock, loaded to bronze, and reported."""
+    key = ["series", "season", "round_number"]
+    rounds = completed_schedule(calendar, as_of).select(*key)
+    for name, table in (("loaded", bronze), ("reported", reports)):
+        rounds = rounds.join(table.select(*key, F.lit(True).alias(name)).distinct(), key, "left")
+    counted = rounds.groupBy("series", "season").agg(
+        F.count(F.lit(1)).alias("rounds_run"), F.count("loaded").alias("rounds_loaded"), F.count("reported").alias("rounds_reported")
+    )
+    seasons = calendar.select("series", "season").distinct()
+    return seasons.join(counted, ["series", "season"], "left").fillna(0)

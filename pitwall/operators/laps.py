@@ -157,6 +157,43 @@ def sector_bests(laps: DataFrame) -> DataFrame:
     )
 
 
+def sector_delta_to_best(laps: DataFrame) -> DataFrame:
+    """Each lap's loss in every sector against the session's best time there, and where it lost most."""
+    session = Window.partitionBy(*SESSION_KEY)
+    losses = {f"s{i}_loss_ns": F.col(f"Sector{i}Time") - F.min(f"Sector{i}Time").over(session) for i in (1, 2, 3)}
+    found = laps.select(*CAR_KEY, "LapNumber", *(loss.alias(name) for name, loss in losses.items()))
+    # The greatest loss, and of equal ones the lower sector.
+    lost = F.greatest(*(F.when(F.col(name) > 0, F.struct(F.col(name).alias("ns"), F.lit(-i).cast("long").alias("sector"))) for i, name in enumerate(losses, 1)))
+    return found.withColumn("worst_sector", -lost["sector"])
+
+
+def circuit_lap_records(laps: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Every race that set a new lap record at its circuit, in the order of the years.
+
+    ``laps`` have the feed's ``Deleted`` flag; times struck off set no record, and neither
+    does equalling one.  Races whose round the calendar doesn't place are left out.
+    """
+    rounds = calendar.where(~F.col("is_testing") & F.col("RoundNumber").isNotNull())
+    circuits = rounds.groupBy(*SEASON_KEY, F.col("RoundNumber").alias("round_number")).agg(F.min("Location").alias("Location"))
+    timed = laps.where((F.col("session_type") == "R") & F.col("LapTime").isNotNull() & ~F.coalesce("Deleted", F.lit(False)))
+    best = F.min(F.struct("LapTime", "DriverNumber", "LapNumber", "Driver", "Team")).alias("best")
+    races = timed.groupBy(*SEASON_KEY, "round_number").agg(best).join(circuits, [*SEASON_KEY, "round_number"])
+    earlier = Window.partitionBy("series", "Location").orderBy("season", "round_number").rowsBetween(Window.unboundedPreceding, -1)
+    record = F.col("best.LapTime")
+    return races.withColumn("standing", F.min(record).over(earlier)).where(F.col("standing").isNull() | (record < F.col("standing"))).select(
+        "series", "Location", "season", "round_number", "best.Driver", "best.DriverNumber", "best.Team", "best.LapNumber",
+        record.alias("record_ns"), (F.col("standing") - record).alias("improvement_ns"),
+    )
+
+
+def race_laps_with(feed: DataFrame, *columns: str) -> DataFrame:
+    """Race laps from lenient silver with columns of the feed that silver drops."""
+    from pitwall.operators.clean import SILVER_COLUMNS, race_laps, typed_laps
+
+    silver = typed_laps(first_deliveries(feed), passthrough=columns).where(F.size("_bad") == 0)
+    return race_laps(silver.select(*SILVER_COLUMNS, *columns))
+
+
 def theoretical_best_lap(laps: DataFrame) -> DataFrame:
     """Each car's ideal lap from its best three sectors against its best lap."""
     agg = laps.where(F.col("DriverNumber").isNotNull()).groupBy(*CAR_KEY).agg(

@@ -228,3 +228,23 @@ def title_contention(progression: DataFrame, calendar: DataFrame) -> DataFrame:
         (F.col("cum_points") + F.coalesce("max_left", F.lit(0)) >= F.col("leader_points"))
         .alias("alive"),
     )
+
+
+def driver_season_record(report: DataFrame, drivers: DataFrame) -> DataFrame:
+    """Each driver's season at a glance: races, wins, podiums and retirements beside the standings.
+
+    Only sessions count in which the car has a row of its own; rows that a report adds from
+    the roster have lap number 0.
+    """
+    own, place = F.col("LapNumber") > 0, F.when(F.col("Position").rlike("^[0-9]+$"), F.col("Position").cast("long"))
+    race = own & (F.col("session_type") == "R")
+    counts = {
+        "races": race, "wins": race & (place == 1), "podiums": race & (place <= 3),
+        "retirements": race & F.col("Position").isin("DNF", "DNS"), "sprint_wins": own & (F.col("session_type") == "S") & (place == 1),
+    }
+    found = report.groupBy(*SEASON_KEY, "DriverNumber").agg(
+        *(F.count_if(condition).alias(name) for name, condition in counts.items()), F.min(F.when(race, place)).alias("best_finish")
+    )
+    return drivers.join(found, [*SEASON_KEY, "DriverNumber"], "left").fillna(0, list(counts)).select(
+        *SEASON_KEY, "DriverNumber", "Driver", "Team", "races", "wins", "podiums", "retirements", "best_finish", "sprint_wins", "Points", "standing_rank"
+    )

@@ -32,6 +32,12 @@ def driver_standings(spark: SparkSession, root: str) -> DataFrame:
     return S.driver_standings(round_report(spark, root))
 
 
+def driver_season_record(spark: SparkSession, root: str) -> DataFrame:
+    """Each driver's season at a glance."""
+    report = materialize(round_report(spark, root))
+    return S.driver_season_record(report, S.driver_standings(report))
+
+
 def team_standings(spark: SparkSession, root: str) -> DataFrame:
     """Constructors' championship per series and season."""
     return S.team_standings(driver_standings(spark, root))

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.operators import clean as C
 from pitwall.operators import laps as L
+from pitwall.operators import pace as P
 from pitwall.operators import strategy as G
-from pitwall.sources.tables import read_lap_feed
+from pitwall.sources.tables import read_calendar, read_lap_feed
 
 
 def _silver(spark: SparkSession, root: str) -> DataFrame:
@@ -64,6 +65,21 @@ def sector_bests(spark: SparkSession, root: str) -> DataFrame:
     return L.sector_bests(_race_laps(spark, root))
 
 
+def sector_delta_to_best(spark: SparkSession, root: str) -> DataFrame:
+    """Each lap's loss in every sector against the session's best."""
+    return L.sector_delta_to_best(_race_laps(spark, root))
+
+
+def circuit_lap_records(spark: SparkSession, root: str) -> DataFrame:
+    """How the race lap record of each circuit fell over the years."""
+    return L.circuit_lap_records(L.race_laps_with(read_lap_feed(spark, root), "Deleted"), read_calendar(spark, root))
+
+
+def pace_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Segments of steady pace within each stint."""
+    return P.pace_changes(_race_laps(spark, root))
+
+
 def theoretical_best_lap(spark: SparkSession, root: str) -> DataFrame:
     """Ideal lap from best sectors against the best actual lap."""
     return L.theoretical_best_lap(_race_laps(spark, root))

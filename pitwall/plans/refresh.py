@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall import SEASON_KEY, SESSION_KEY
+from pitwall.operators.ingest import season_progress
 from pitwall.operators.report import round_report
 from pitwall.plans import gold, silver
 from pitwall.plans.ingest import load_sessions, read_bronze
@@ -131,3 +132,10 @@ def summary(spark: SparkSession, store: str, seasons: DataFrame, loaded: DataFra
     out = out.withColumns({c: F.lit(None).cast(kind) for c, kind in kinds.items() if c not in out.columns})
     counts = ["sessions_loaded", "silver_laps", "reports"]
     return out.fillna(0, counts).select(*SEASON_KEY, *counts, "Driver", "DriverNumber", "Team", "Points")
+
+
+def season_calendar_progress(calendar: DataFrame, store: str, as_of: dt.datetime | str | None = None) -> DataFrame:
+    """Rounds of each season that have been run, loaded and reported, from the stored tables."""
+    spark, none = calendar.sparkSession, calendar.select(*SEASON_KEY, F.col("RoundNumber").alias("round_number")).limit(0)
+    bronze, reports = read_bronze(spark, f"{store}/bronze"), read_or_none(spark, f"{store}/gold/reports")
+    return season_progress(calendar, none if bronze is None else bronze, none if reports is None else reports, as_of)
