@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 
 from pitwall.llm.tables import read, store
 
-#: Words whose tokens a Python worker remembers, at about 200 bytes each.
+#: Words whose tokens a Python worker remembers, at about 200 bytes each, also after the job.
 REMEMBERED_WORDS = 1_200_000
 
 
@@ -39,12 +39,12 @@ class Encoder:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, self.kind).tobytes() for e in encoded]
 
-    def encode_words(self, text: bytes) -> bytes:
+    def encode_words(self, text: bytes, remembered: int = REMEMBERED_WORDS) -> bytes:
         """For tokenizers that never join tokens over white space: each word is encoded once."""
         words = text.split()
         tokens = list(map(self.words.get, words))
         if None in tokens:
-            if len(self.words) > REMEMBERED_WORDS:
+            if len(self.words) > remembered:
                 self.words.clear()
             new = [w for w in set(words) if w not in self.words]
             self.words.update(zip(new, self.encode([w.decode() for w in new]), strict=True))
@@ -59,7 +59,7 @@ def encoder(model: str) -> Encoder:
     return Encoder(model)
 
 
-def _tokens(batches: Iterator[pa.RecordBatch], model, end_id: int, word_by_word: bool) -> Iterator[pa.RecordBatch]:
+def _tokens(batches: Iterator[pa.RecordBatch], model, end_id: int, word_by_word: bool, remembered: int) -> Iterator[pa.RecordBatch]:
     encode = encoder(model.value)
     end = np.array([end_id], encode.kind).tobytes()
     first, part = 0, TaskContext.get().partitionId()
@@ -68,7 +68,7 @@ def _tokens(batches: Iterator[pa.RecordBatch], model, end_id: int, word_by_word:
             rows = batch.slice(at, 256)
             if word_by_word:
                 raw = (x.as_buffer() for x in rows.column("text"))
-                tokens = [(encode.encode_words(b.to_pybytes()) if b is not None else b"") + end for b in raw]
+                tokens = [(encode.encode_words(b.to_pybytes(), remembered) if b is not None else b"") + end for b in raw]
             else:
                 tokens = [t + end for t in encode.encode([x or "" for x in rows.column("text").to_pylist()])]
             counts = np.array([len(t) // encode.kind.itemsize for t in tokens], np.int64)
@@ -105,7 +105,7 @@ def _cut(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBa
 
 def pack_sequences(
     docs: DataFrame, tokenizer_file: str, end_id: int, length: int = 2048, word_by_word: bool = False,
-    id_column: str = "doc_id", text_column: str = "text",
+    id_column: str = "doc_id", text_column: str = "text", remembered_words: int = REMEMBERED_WORDS,
 ) -> DataFrame:
     """Pieces of documents with their places in sequences of ``length`` tokens.
 
@@ -113,7 +113,8 @@ def pack_sequences(
     alone.  Returns for each piece: id, start (the document's tokens before it),
     length, doc_tokens, sequence_id, offset (within the sequence), and ids (unsigned
     32-bit, little-endian).  Offsets have no gaps; the last sequence may be short.
-    ``word_by_word`` is faster and right for tokenizers that drop white space.  Null
+    ``word_by_word`` is faster and right for tokenizers that drop white space; it
+    remembers the tokens of up to ``remembered_words`` words for each worker.  Null
     and repeated ids are kept: each row is a document.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
@@ -121,7 +122,7 @@ def pack_sequences(
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
     encoded = store(texts.mapInArrow(
-        partial(_tokens, model=model, end_id=end_id, word_by_word=word_by_word),
+        partial(_tokens, model=model, end_id=end_id, word_by_word=word_by_word, remembered=remembered_words),
         f"id {id_type}, part int, first long, n long, tokens binary",
     ))
     totals = encoded.groupBy("part").agg(F.sum("n").alias("total"))  # a row for each task

@@ -18,7 +18,8 @@ def test_pieces_round_trip(spark, word_by_word):
     file = str(Path(os.environ["TOKENIZER_DIR"]) / "word_bpe_49k.json")
     texts = {1: "Some words, d'été\x0b\n\n\tand  more. " * 40, 2: None, 3: "", 4: "x\x1cy a\u0085b", 5: "end"}
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
-    pieces = pack_sequences(docs, file, end_id=1, length=64, word_by_word=word_by_word).collect()
+    pieces = pack_sequences(docs, file, end_id=1, length=64, word_by_word=word_by_word, remembered_words=2).collect()
+    assert pack_sequences(docs.limit(0), file, end_id=1, word_by_word=word_by_word).count() == 0
     model = Tokenizer.from_file(file)
     for doc, text in texts.items():
         own = sorted((p for p in pieces if p["doc_id"] == doc), key=lambda p: p["start"])
