@@ -69,7 +69,8 @@ def benchmark_decontamination(spark: SparkSession, docs: DataFrame, folder: str)
 def packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of all documents, cut into sequences of 2048; a null text is an end alone."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack_sequences(docs, tokenizer, end_id=1, word_by_word=True)
+    # Workers stay for other stages, so they remember fewer words than in a job of its own.
+    return pack_sequences(docs, tokenizer, end_id=1, word_by_word=True, remembered_words=300_000)
 
 
 STAGES = [
