@@ -184,12 +184,15 @@ def finishing_position_model(report: DataFrame, grid: DataFrame) -> DataFrame:
     )
 
 
-def telemetry_anomalies(samples: DataFrame, circuits: DataFrame, threshold: float = 6.0) -> DataFrame:
+def telemetry_anomalies(
+    samples: DataFrame, circuits: DataFrame, threshold: float = 6.0, least_speed: float = 1.0, least_rpm: float = 50.0
+) -> DataFrame:
     """Robust anomaly score of each sample within its car, circuit and gear.
 
     Medians and median absolute deviations of speed and engine speed come
     from ``percentile_approx`` per group; the score is the larger robust
-    z value.  ``circuits`` maps (series, season, round_number) to a
+    z value.  Deviations count as ``least_speed`` km/h and ``least_rpm`` at least, so that a
+    wild value stands out from a steady sensor.  ``circuits`` maps (series, season, round_number) to a
     ``circuit`` name.
     """
     df = samples.join(circuits, ["series", "season", "round_number"], "left").withColumn(
@@ -210,8 +213,8 @@ def telemetry_anomalies(samples: DataFrame, circuits: DataFrame, threshold: floa
     scored = dev.join(mad, group).select(
         *SESSION_KEY, "DriverNumber", "SessionTime", "circuit", "nGear", "Speed", "RPM",
         F.greatest(
-            F.try_divide(F.col("_ds"), F.col("_as") * 1.4826),
-            F.try_divide(F.col("_dr"), F.col("_ar") * 1.4826),
+            F.col("_ds") / (F.greatest("_as", F.lit(least_speed)) * 1.4826),
+            F.col("_dr") / (F.greatest("_ar", F.lit(least_rpm)) * 1.4826),
         ).alias("anomaly_score"),
     )
     return scored.withColumn(

@@ -11,7 +11,7 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
-from pitwall.models import graph, ratings, sketches
+from pitwall.models import graph, learned, ratings, sketches
 from pitwall.operators import clean as C
 from pitwall.operators.telemetry import clean_samples
 
@@ -181,3 +181,13 @@ def test_stratified_sample_is_seeded_and_stratified(spark, roots):
     assert a.select("row_order").distinct().count() == a.count()
     assert sorted(r.row_order for r in a.collect()) == sorted(r.row_order for r in b.collect())
     assert sorted(r.row_order for r in a.collect()) != sorted(r.row_order for r in c.collect())
+
+
+def test_one_wild_value_of_a_steady_sensor_is_an_anomaly(spark):
+    # Invented samples of one car in one gear; the last has a faulty speed.
+    rows = [("T1", 2026, 1, "R", 7, t, 200.0 if t < 50 else 390.0, 10_000.0, 5) for t in range(51)]
+    samples = spark.createDataFrame(rows, "series string, season long, round_number long, session_type string, DriverNumber long, "
+                                          "SessionTime long, Speed double, RPM double, nGear long")
+    circuits = spark.createDataFrame([("T1", 2026, 1, "X")], "series string, season long, round_number long, circuit string")
+    found = learned.telemetry_anomalies(samples, circuits).where("is_anomaly").collect()
+    assert [r.SessionTime for r in found] == [50]
