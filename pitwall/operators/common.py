@@ -8,8 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall import SESSION_KEY
-from pitwall.functions.scoring import normalize_session_type
-from pitwall.functions.text import clean_text
 
 
 def first_per_key(
@@ -25,35 +23,6 @@ def first_per_key(
     return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
-def rank_within(
-    df: DataFrame, partition: Sequence[str], order: Sequence[Column | str], name: str
-) -> DataFrame:
-    """Add a 1-based ``row_number`` column over a partition in a total order."""
-    w = Window.partitionBy(*partition).orderBy(*order)
-    return df.withColumn(name, F.row_number().over(w).cast("long"))
-
-
-def with_clean_session_type(df: DataFrame, as_race: bool = False) -> DataFrame:
-    """Strip and upper-case ``session_type``; optionally map null and others to R."""
-    st = clean_text("session_type")
-    if as_race:
-        st = normalize_session_type(st)
-    return df.withColumn("session_type", st)
-
-
-def session_key() -> list[str]:
-    return list(SESSION_KEY)
-
-
-def null_safe_join_condition(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    """Equality on every column with nulls equal to each other."""
-    cond = None
-    for c in cols:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else cond & term
-    return cond
-
-
 class MissingColumns(ValueError):
     """Raised when an input lacks columns a job needs."""
 

@@ -6,9 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-REPORT_COLUMNS_FOR_STANDINGS = ["series", "Driver", "DriverNumber", "Team", "season", "Points"]
-ORDER_COLUMNS = ["round_number", "session_type", "report_rank"]
-
 
 def read_parquet_tree(spark: SparkSession, path: str) -> DataFrame:
     """One Parquet file, or every Parquet file under a folder at any depth.
@@ -77,12 +74,6 @@ def read_report_files(spark: SparkSession, gold_root: str) -> DataFrame:
     return _long_keys(df.drop("round", "_file"))
 
 
-def reports_for_standings(reports: DataFrame) -> DataFrame:
-    """Report rows cut to what standings need, keeping the order columns."""
-    keep = [c for c in REPORT_COLUMNS_FOR_STANDINGS + ORDER_COLUMNS if c in reports.columns]
-    return reports.select(*keep)
-
-
 def read_standings(spark: SparkSession, standings_root: str) -> DataFrame | None:
     """Stored driver standings, or ``None`` when there are none."""
     try:

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitwall.operators import clean as C
-from pitwall.operators.common import MissingColumns, union_by_name
+from pitwall.operators.common import MissingColumns, filter_laps, session_list, union_by_name
 from pitwall.plans import silver
 from pitwall.sources import stored
 from tests.conftest import rows_of
@@ -99,3 +99,14 @@ def test_quarantine_of_a_mended_season_is_empty(spark):
     silver.write_lenient_silver(feed, f"{out}/silver", f"{out}/quarantine")
     assert {r["season"] for r in silver.read_quarantine(spark, f"{out}/quarantine").collect()} == {2025}
     assert silver.read_silver(spark, f"{out}/silver").where("season = 2026").count() == 14
+
+
+def test_laps_of_a_folder_are_chosen_by_session_and_driver(spark):
+    root = tempfile.mkdtemp(prefix="tree-")
+    laps = C.clean_laps(golden_feed(spark))
+    laps.write.parquet(f"{root}/deep/season=1/laps")
+    read = stored.read_parquet_tree(spark, root)
+    assert read.columns == laps.columns and read.where("season = 2026").count() == 14
+    assert filter_laps(read, round_number=1, session_type="S").count() == 4
+    assert filter_laps(read, driver="AAA").count() == 3
+    assert sorted(map(tuple, session_list(read).collect())) == [("T1", 2026, 1, "R"), ("T1", 2026, 1, "S"), ("T1", 2026, 2, "R")]
