@@ -19,7 +19,6 @@ within a hub.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator
 from functools import partial
 
