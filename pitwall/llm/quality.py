@@ -1,9 +1,12 @@
 """Quality rules for documents, with the lines that a host puts on its pages.
 
 Menus, notices and banners repeat on many pages of one host.  So normalised lines are
-hashed, and a line that more than a few different documents of a host have is taken
-for boilerplate, however large the host is.  Documents that consist of little else are rejected, as are those
-that are short or repeat themselves.  Copies of one text also share their lines, but
+hashed and counted by the different documents of the host that have them.  A line is
+taken for boilerplate if a fair share of the host's documents have it.  A menu on a few
+pages of a large host is found too, as its lines recur side by side, which unrelated
+lines hardly do.  Both limits grow with the host, so its size doesn't decide what is
+rejected.  Documents that consist of little else go, as do those that are short or
+repeat themselves.  Copies of one text also share their lines, but
 those lines are content: exact copies count once, and of near copies that would all be
 rejected one stays.  Everything here is built from Spark's own
 functions; texts are shuffled only where the caller asks for them.
@@ -65,16 +68,29 @@ def with_text_measures(docs: DataFrame, text_column: str = "text") -> DataFrame:
     return steps.select(*docs.columns, F.inline(F.array(F.struct(*(x.cast("long").alias(n) for n, x in measures.items())))))
 
 
-def common_lines(docs: DataFrame, most_documents: int = 3) -> DataFrame:
+def common_lines(docs: DataFrame, few_documents: int = 3, line_percent: float = 5.0, pair_percent: float = 0.01) -> DataFrame:
     """Lines, as host and line hashes, that too many documents of one host have.
 
-    ``docs`` has host and text.  Too many are more than ``most_documents``.  A null host is
-    a host; documents of one host with the same lines count once.
+    ``docs`` has host and text.  A line is common on more than ``few_documents`` plus
+    ``line_percent`` in 100 of the host's documents.  Two lines that follow each other are
+    both common if more than ``few_documents`` plus ``pair_percent`` in 100 have them so.
+    Blank lines don't count.  A null host is a host; documents of one host with the same
+    lines count once.
     """
-    hashes = F.array_distinct(F.transform(F.split("text", "\n"), _line_hash))
-    distinct = docs.select(F.xxhash64("host").alias("host"), F.array_remove(hashes, F.xxhash64(F.lit(""))).alias("lines")).distinct()
-    counted = distinct.select("host", F.explode("lines").alias("line")).groupBy("host", "line").count()
-    return counted.where(F.col("count") > most_documents).select("host", "line")
+    hashes = F.array_remove(F.transform(F.split("text", "\n"), _line_hash), F.xxhash64(F.lit("")))
+    distinct = docs.select(F.xxhash64("host").alias("host"), hashes.alias("lines")).distinct()
+    pairs = F.sort_array(F.transform("lines", lambda x, i: F.struct(x.alias("line"), F.get("lines", i + 1).alias("next"))))
+    # A pair without a second line counts the first one; one without any counts the documents.
+    paired = distinct.select("host", "lines", pairs.alias("pairs"))
+    new = F.filter("pairs", lambda x, i: x["next"].isNotNull() & ~x.eqNullSafe(F.get("pairs", i - 1)))
+    alone = F.transform(F.array_distinct("lines"), lambda x: F.struct(x.alias("line"), F.lit(None).cast("long").alias("next")))
+    document = F.array(F.struct(F.lit(None).cast("long").alias("line"), F.lit(None).cast("long").alias("next")))
+    counted = paired.select("host", F.inline(F.concat(new, alone, document))).groupBy("host", "line", "next").count()
+    frequent = store(counted.where((F.col("count") > few_documents) | F.col("line").isNull()))
+    sizes = frequent.where("line is null").select("host", F.col("count").alias("documents"))
+    percent = F.when(F.col("next").isNull(), line_percent).otherwise(pair_percent)
+    common = frequent.where("line is not null").join(sizes, "host").where(F.col("count") > few_documents + percent / 100 * F.col("documents"))
+    return common.select("host", F.explode(F.array_compact(F.array("line", "next"))).alias("line")).distinct()
 
 
 def _last_copies(texts: DataFrame, lost: DataFrame, least_alike_percent: int = 85) -> DataFrame:
@@ -110,13 +126,14 @@ def _last_copies(texts: DataFrame, lost: DataFrame, least_alike_percent: int = 8
 
 def apply_quality_rules(
     docs: DataFrame, host_column: str = "source", id_column: str = "doc_id", text_column: str = "text",
-    least_words: int = 50, most_repeated_percent: int = 50, most_documents: int = 3, least_left_percent: int = 30,
+    least_words: int = 50, most_repeated_percent: int = 50, few_documents: int = 3, line_percent: float = 5.0,
+    pair_percent: float = 0.01, least_left_percent: int = 30,
 ) -> DataFrame:
     """Add the measures, base_failed, common_lines and kept to each document.
 
     base_failed: fewer than ``least_words`` words, or more than ``most_repeated_percent``
     in 100 of them in repeated windows.  common_lines: hashes of the document's lines
-    that are common on its host, for ``without_common_lines``.  kept is false if
+    that are common on its host by the limits of ``common_lines``, for ``without_common_lines``.  kept is false if
     base_failed, or if under ``least_left_percent`` in 100 of the characters are left
     without those lines.  Where that rejects all near copies of a text, one stays and
     keeps its lines.  Null and empty texts fail.  New columns replace those of
@@ -125,7 +142,7 @@ def apply_quality_rules(
     docs = docs.drop("base_failed", "common_lines", "kept", *ROW_KEY)
     keyed = with_row_key(docs, id_column, text_column)
     texts = keyed.select(*ROW_KEY, F.col(host_column).alias("host"), F.col(text_column).alias("text"))
-    common = store(common_lines(texts, most_documents))
+    common = store(common_lines(texts, few_documents, line_percent, pair_percent))
     line = F.posexplode(F.transform(F.split("text", "\n"), lambda x: F.struct(_line_hash(x).alias("line"), F.length(x).alias("n"))))
     found = texts.select(
         *ROW_KEY, F.xxhash64("host").alias("host"), F.xxhash64("text").alias("copy"), F.length("text").alias("length"), line.alias("at", "x")
