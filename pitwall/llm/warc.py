@@ -15,6 +15,7 @@ from __future__ import annotations
 import gzip
 import io
 import json
+import re
 import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -42,6 +43,10 @@ HEADERS = {
 }
 SCHEMA = ", ".join(f"{name} string" for name in HEADERS) + ", payload binary"
 _HTTP = "application/http"
+#: Headers whose value stands in angle brackets.
+_BRACKETED = ("warc-record-id", "warc-refers-to")
+#: What a revisit must name as the reason why it has no payload.
+_SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BATCH_BYTES = 8 << 20
 
 
@@ -55,8 +60,17 @@ class Written(WriterCommitMessage):
     name: str
 
 
+def full_uri(path: str, default_system: str) -> str:
+    """The path with its scheme; without one it lies on the cluster's default file system, as for Spark."""
+    if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:/", path):
+        return path
+    if not path.startswith("/"):
+        raise ValueError(f"name archives by a whole path, not {path!r}")
+    return default_system.rstrip("/") + path
+
+
 def _open_folder(uri: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(uri) if "://" in uri or uri.startswith("file:") else (fs.LocalFileSystem(), uri)
+    return (fs.LocalFileSystem(), "/" + uri.removeprefix("file:").lstrip("/")) if uri.startswith("file:") else fs.FileSystem.from_uri(uri)
 
 
 def records(stream: io.BufferedIOBase, wanted: Callable[[dict], bool], with_payload: bool) -> Iterator[tuple[dict, bytes | None]]:
@@ -69,7 +83,8 @@ def records(stream: io.BufferedIOBase, wanted: Callable[[dict], bool], with_payl
         headers = {}
         while (line := stream.readline()).strip():
             name, _, value = line.decode("utf-8", "replace").partition(":")
-            headers[name.strip().lower()] = value.strip()
+            name, value = name.strip().lower(), value.strip()
+            headers[name] = value[1:-1] if name in _BRACKETED and value.startswith("<") and value.endswith(">") else value
         length = int(headers["content-length"])
         if not wanted(headers):
             stream.seek(length, io.SEEK_CUR)
@@ -86,8 +101,8 @@ def records(stream: io.BufferedIOBase, wanted: Callable[[dict], bool], with_payl
 
 
 class WarcReader(DataSourceReader):
-    def __init__(self, options: dict):
-        self.path = options["path"]
+    def __init__(self, path: str, options: dict):
+        self.path = path
         self.with_payload = options.get("payload", "true").lower() == "true"
         self.filters: list[tuple[str, str, object]] = []
 
@@ -141,14 +156,20 @@ class WarcReader(DataSourceReader):
 def record_bytes(headers: dict[str, str | None], payload: bytes | None) -> bytes:
     """One record; a payload is wrapped as the HTTP response that brought it."""
     block = b"HTTP/1.1 200 OK\r\n\r\n" + (payload or b"")
-    lines = [f"{HEADERS[name]}: {' '.join(value.split())}" for name, value in headers.items() if value is not None]
+    lines = []
+    for name, value in headers.items():
+        if value is not None:
+            value = " ".join(value.split())
+            lines.append(f"{HEADERS[name]}: " + (f"<{value}>" if HEADERS[name].lower() in _BRACKETED else value))
+    if headers.get("record_type") == "revisit":
+        lines.append(f"WARC-Profile: {_SAME_PAYLOAD}")
     lines += [f"Content-Type: {_HTTP}; msgtype=response", f"Content-Length: {len(block)}"]
     return b"WARC/1.1\r\n" + "\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
 class WarcWriter(DataSourceArrowWriter):
-    def __init__(self, options: dict):
-        self.path = options["path"]
+    def __init__(self, path: str):
+        self.path = path
 
     def write(self, iterator):
         name = f"part-{uuid.uuid4().hex}.warc.gz"
@@ -171,6 +192,9 @@ class WarcWriter(DataSourceArrowWriter):
 class WarcDataSource(DataSource):
     """Format ``warc``: a folder or a file of archives, plain or compressed with gzip."""
 
+    #: Where paths without a scheme lie; ``register_archives`` takes it from the cluster.
+    default_system = "file:///"
+
     @classmethod
     def name(cls):
         return "warc"
@@ -179,17 +203,18 @@ class WarcDataSource(DataSource):
         return SCHEMA
 
     def reader(self, schema):
-        return WarcReader(self.options)
+        return WarcReader(full_uri(self.options["path"], self.default_system), self.options)
 
     def writer(self, schema, overwrite):
         if overwrite:
             raise ValueError("archives are only added to; choose a new folder")
-        return WarcWriter(self.options)
+        return WarcWriter(full_uri(self.options["path"], self.default_system))
 
 
 def register_archives(spark: SparkSession) -> None:
     """Make format ``warc`` known to the session, and let Spark hand filters to it."""
-    spark.dataSource.register(WarcDataSource)
+    default = spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS")
+    spark.dataSource.register(type("ClusterWarcDataSource", (WarcDataSource,), {"default_system": default}))
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
 
 
