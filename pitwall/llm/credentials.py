@@ -57,15 +57,18 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         row, fields = [], []
         for r, text in enumerate(batch.column("text")):
+            seen = set()
             for start, kind, end, value in candidates(text.as_py() or ""):
+                place = (end - len(value), end)  # a value ends where its match ends
                 row.append(r)
-                fields.append((kind, start, end, hashlib.blake2b(value.encode(), digest_size=16).digest()))
-        columns = list(zip(*fields, strict=True)) or [()] * 4
-        kinds = (pa.int32(), pa.int64(), pa.int64(), pa.binary())
+                fields.append((kind, start, end, hashlib.blake2b(value.encode(), digest_size=16).digest(), place in seen))
+                seen.add(place)
+        columns = list(zip(*fields, strict=True)) or [()] * 5
+        kinds = (pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.bool_())
         rows = batch.select([*ROW_KEY, "owner"]).take(pa.array(row, pa.int64()))
         yield pa.RecordBatch.from_arrays(
             [*rows.columns, *(pa.array(c, t) for c, t in zip(columns, kinds, strict=True))],
-            names=[*ROW_KEY, "owner", "kind", "start", "end", "value"],
+            names=[*ROW_KEY, "owner", "kind", "start", "end", "value", "again"],
         )
 
 
@@ -77,22 +80,22 @@ def find_secrets(
 
     A secret has start, kind, end, n_uses, n_owners and n_documents (of its value
     anywhere) and live: at most ``most_owners`` owners and ``most_documents`` documents
-    have it.  Assigned values, access
-    keys and long hex numbers are always listed; other random-looking values only if
-    they are live.  Null and empty texts have none; a null owner is an owner; rows
+    have it.  Assigned values, access keys and long hex numbers are always listed; other
+    random-looking values only if they are live.  A value that several kinds match at one
+    place is one use; ``again`` marks it from the second kind on.  Null and empty texts have none; a null owner is an owner; rows
     that agree in id and text are one document.
     """
     keyed = with_row_key(docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(owner_column).cast("string").alias("owner")), "id", "text")
     found = store(keyed.select(*ROW_KEY, "owner", "text").mapInArrow(
-        _scan, "_key_a long, _key_b int, owner string, kind int, start long, end long, value binary"
+        _scan, "_key_a long, _key_b int, owner string, kind int, start long, end long, value binary, again boolean"
     ))
     # Two steps, each summed before the shuffle: a value in a third of all documents is no large group.
-    owners = found.groupBy("value", "owner").agg(F.count(F.lit(1)).alias("n")).groupBy("value").agg(F.count(F.lit(1)).alias("n_owners"), F.sum("n").alias("n_uses"))
+    owners = found.groupBy("value", "owner").agg(F.count_if(~F.col("again")).alias("n")).groupBy("value").agg(F.count(F.lit(1)).alias("n_owners"), F.sum("n").alias("n_uses"))
     documents = found.groupBy("value", *ROW_KEY).agg(F.count(F.lit(1)).alias("n")).groupBy("value").agg(F.count(F.lit(1)).alias("n_documents"))
     counts = owners.join(documents, "value")
     names = F.element_at(F.array(*map(F.lit, KINDS)), F.col("kind") + 1)
     live = (F.col("n_owners") <= most_owners) & (F.col("n_documents") <= most_documents)
-    secret = F.struct("start", F.col("kind").alias("rank"), names.alias("kind"), "end", "n_uses", "n_owners", "n_documents", live.alias("live"))
+    secret = F.struct("start", F.col("kind").alias("rank"), names.alias("kind"), "end", "n_uses", "n_owners", "n_documents", live.alias("live"), "again")
     listed = found.join(counts, "value").where((F.col("kind") < 3) | live).groupBy(*ROW_KEY).agg(F.sort_array(F.collect_set(secret)).alias("secrets"))
     none = F.array().cast(listed.schema["secrets"].dataType)
     return keyed.select("id", *ROW_KEY).join(listed, ROW_KEY, "left").select(F.col("id").alias(id_column), F.coalesce("secrets", none).alias("secrets"))
@@ -109,5 +112,5 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     base = F.filter("secrets", lambda s: s["rank"] < 3)
     return find_secrets(read(spark, folder, "documents")).select(
         "doc_id", count("assign"), count("access"), count("hex"), F.sha2(joined(base), 256).alias("base_sha256"),
-        joined(F.col("secrets")).alias("spans"), F.size(F.filter("secrets", lambda s: s["live"])).cast("long").alias("n_live"),
+        joined(F.col("secrets")).alias("spans"), F.size(F.filter("secrets", lambda s: s["live"] & ~s["again"])).cast("long").alias("n_live"),
     )
