@@ -23,7 +23,7 @@ from pitwall.llm.word_hashes import row_slices
 
 #: Pairs and triples of bytes are counted in so many bins.
 BINS = 1 << 13
-#: Labelled texts of each language that the centroids are learned from, on average.
+#: Different labelled texts of each language that are clustered, on average.
 SAMPLE = 1500
 
 _FOLD = np.arange(256, dtype=np.uint32)
@@ -67,7 +67,12 @@ def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _cluster(group: pd.DataFrame, idf: np.ndarray, clusters: int) -> pd.DataFrame:
-    """Spherical k-means from far-apart starts; reach is the cosine that nearly all members have."""
+    """Spherical k-means from far-apart starts; reach is the cosine that nearly all members have.
+
+    Each member is compared with the mean of the others, as a new text would be: it is no
+    part of the mean itself.  A cluster of one text takes the least reach of the language's
+    others; a language with no other rejects nothing.
+    """
     points = np.concatenate([vectors(pa.array(group["text"][at : at + 256], pa.string()), idf) for at in range(0, len(group), 256)])
     centres = [points.mean(axis=0)]
     while len(centres) < min(clusters, len(points)):
@@ -78,24 +83,35 @@ def _cluster(group: pd.DataFrame, idf: np.ndarray, clusters: int) -> pd.DataFram
         near = (points @ centres.T).argmax(axis=1)
         centres = np.stack([points[near == k].mean(axis=0) if (near == k).any() else c for k, c in enumerate(centres)])
     centres /= np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-9)
-    cosine = points @ centres.T
-    near = cosine.argmax(axis=1)
+    near = (points @ centres.T).argmax(axis=1)
     used = [k for k in range(len(centres)) if (near == k).any()]
-    reach = [float(np.quantile(cosine[near == k, k], 0.01)) for k in used]
-    return pd.DataFrame({"lang": group["lang"].iloc[0], "reach": reach, "centre": [centres[k].astype(np.float32) for k in used]})
+    reach = {}
+    for k in used:
+        if (near == k).sum() < 2:
+            continue
+        total = points[near == k].sum(axis=0, dtype=np.float64)
+        shared = points[near == k] @ total
+        others = np.sqrt(np.maximum(total @ total - 2 * shared + 1, 0))  # length of the others' sum
+        reach[k] = float(np.quantile((shared - 1) / np.maximum(others, 1e-3), 0.01))
+    least = min(reach.values(), default=0.0)
+    return pd.DataFrame({"lang": group["lang"].iloc[0], "reach": [reach.get(k, least) for k in used], "centre": [centres[k].astype(np.float32) for k in used]})
 
 
 def learn_languages(labelled: DataFrame, sample: int = SAMPLE, clusters: int = 4) -> tuple[np.ndarray, list[str], np.ndarray, np.ndarray]:
     """IDF weights, and the language, reach and centre of each centroid.
 
-    ``labelled`` has lang and text.  About ``sample`` texts of each language are used,
-    whole, chosen by their hash; texts without letters or label are not.
+    ``labelled`` has lang and text.  The weights count all labelled texts.  Centroids are
+    learned from about ``sample`` different texts of each language, whole, chosen by their
+    hash, so copies don't add to what one task clusters.  Texts without letters or label
+    are not used.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    shares = usable.groupBy("lang").agg(F.least(F.lit(1.0), sample / F.count(F.lit(1))).alias("share"))  # a row for each language
+    texts = usable.select("lang", F.xxhash64("text").alias("hash")).distinct().groupBy("lang").count()
+    shares = texts.select("lang", (sample / F.col("count")).alias("share"))  # a row for each language
     draw = (F.shiftrightunsigned(F.xxhash64("text"), 11)) / F.lit(float(1 << 53))
-    chosen = store(usable.join(F.broadcast(shares), "lang").where(draw < F.col("share")).select("lang", "text"))
-    counts = chosen.select("text").mapInArrow(_frequencies, "bin long, n long").groupBy("bin").agg(F.sum("n").alias("n")).toPandas()
+    drawn = usable.join(F.broadcast(shares), "lang").where(draw < F.col("share"))
+    chosen = store(drawn.select("lang", "text").distinct())
+    counts = usable.select("text").mapInArrow(_frequencies, "bin long, n long").groupBy("bin").agg(F.sum("n").alias("n")).toPandas()
     counts = counts.set_index("bin")["n"].reindex(range(-1, BINS), fill_value=0).to_numpy()
     idf = (np.log((1 + counts[0]) / (1 + counts[1:])) + 1).astype(np.float32)
 
