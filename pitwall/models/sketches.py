@@ -9,6 +9,12 @@ from pitwall import SEASON_KEY, SESSION_KEY
 
 QUANTILE_ACCURACY = 10000
 
+#: Size of stored speed sketches.  Ranks are then off by about 0.25 in 100 at most, whatever is merged.
+SKETCH_SIZE = 2000
+SPEED_SUMMARY_SCHEMA = (
+    "series string, season long, round_number long, session_type string, n long, max_speed double, speeds binary"
+)
+
 
 def lap_time_quantiles(laps: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Approximate 10th, 50th and 90th percentile lap time per session.
@@ -48,6 +54,39 @@ def speed_quantiles(samples: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> Da
     )
 
 
+def session_speeds(samples: DataFrame) -> DataFrame:
+    """One small summary of all speeds per session, to be stored and merged later.
+
+    ``speeds`` is a KLL sketch, whose size hardly grows with the samples.
+    """
+    return samples.where(F.col("Speed").isNotNull() & ~F.isnan("Speed")).groupBy(*SESSION_KEY).agg(
+        F.count(F.lit(1)).alias("n"), F.max("Speed").alias("max_speed"),
+        F.kll_sketch_agg_double("Speed", SKETCH_SIZE).alias("speeds"),
+    )
+
+
+def speed_ranges(summaries: DataFrame) -> DataFrame:
+    """Typical and top speeds of each series over every range of its seasons.
+
+    Sessions are merged by season.  Each first season is then joined with the later
+    ones, and a running merge adds one season per row.
+    """
+    seasons = summaries.groupBy(*SEASON_KEY).agg(
+        F.count(F.lit(1)).alias("sessions"), F.sum("n").alias("n"), F.max("max_speed").alias("max_speed"),
+        F.kll_merge_agg_double("speeds", SKETCH_SIZE).alias("speeds"),
+    )
+    starts = seasons.select("series", F.col("season").alias("from_season"))
+    added = seasons.withColumnRenamed("season", "to_season").join(starts, "series").where("from_season <= to_season")
+    so_far = Window.partitionBy("series", "from_season").orderBy("to_season").rowsBetween(Window.unboundedPreceding, 0)
+    merged = added.select(
+        "series", "from_season", "to_season", F.sum("sessions").over(so_far).alias("sessions"), F.sum("n").over(so_far).alias("n"),
+        F.max("max_speed").over(so_far).alias("max_speed"), F.kll_merge_agg_double("speeds", SKETCH_SIZE).over(so_far).alias("speeds"),
+    )
+    return merged.withColumns({
+        "p50": F.kll_sketch_get_quantile_double("speeds", F.lit(0.5)), "p95": F.kll_sketch_get_quantile_double("speeds", F.lit(0.95)),
+    }).drop("speeds")
+
+
 def heavy_hitter_cars(telemetry: DataFrame, share: float = 0.05) -> DataFrame:
     """Cars holding at least ``share`` of a series' telemetry rows.
 
