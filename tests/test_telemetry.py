@@ -152,3 +152,13 @@ def test_speed_trace_delta_matches_numpy_interpolation(spark, roots):
                 assert abs(out.delta_s - want) < 1e-6
                 checked += 1
     assert checked > 0
+
+
+def test_more_samples_make_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(T, "SAMPLES_PER_TASK", 10)
+    samples = _samples(spark, [(i * NS, 200.0, i % 9 < 3, 0) for i in range(200)])
+    placed = T.place_samples(samples, _spans(spark, [(1, 0, 100 * NS), (2, 100 * NS, 250 * NS)]))
+    events = T.braking_events(placed, tasks=T.sample_tasks(samples))
+    assert T.sample_tasks(samples) == 20
+    assert [df.rdd.getNumPartitions() for df in (T.clean_samples(samples), placed, events)] == [20, 20, 20]
+    assert sorted((r.LapNumber, r.samples) for r in events.collect()) == [(1, 101), (2, 99)]
