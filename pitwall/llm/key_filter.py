@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 #: Size of the filter: 2**26 bits are 8 MB.
 BITS = 26
+#: Size of the filter that is joined as a table: 2**24 bits in at most 2**18 rows.
+JOINED_BITS = 24
 
 
 def _places(key: Column) -> list[Column]:
@@ -43,3 +45,18 @@ def has_likely_partner(partners: DataFrame, columns: list[str]) -> Column:
             yield pd.Series(hit)
 
     return is_set(*_places(key))
+
+
+def split_by_partner(rows: DataFrame, partners: DataFrame, columns: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Rows that may have a partner with the same ``columns``, and those that surely have none.
+
+    Built from Spark's own functions: the filter is a small table of words of 64 bits that
+    all tasks get.
+    """
+    place = F.shiftrightunsigned(F.xxhash64(*columns), 64 - JOINED_BITS)
+    words = partners.select(place.alias("_place")).groupBy(F.shiftright("_place", 6).alias("_word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(_place & 63 as int))")).alias("_bits")
+    )
+    marked = rows.withColumn("_place", place).withColumn("_word", F.shiftright("_place", 6)).join(F.broadcast(words), "_word", "left")
+    likely = F.coalesce(F.getbit("_bits", F.col("_place").bitwiseAND(63).cast("int")) == 1, F.lit(False))
+    return tuple(marked.where(x).drop("_place", "_word", "_bits") for x in (likely, ~likely))

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitwall.llm.key_filter import split_by_partner
 from pitwall.llm.tables import ROW_KEY, read, store, with_row_key
 
 _GAP = r"[\x20\x09-\x0D]+"
@@ -151,10 +152,13 @@ def apply_quality_rules(
     lost = found.join(common, ["host", "line"]).groupBy(*ROW_KEY, "host", "copy", "length").agg(F.collect_set(F.struct("at", "line", "n")).alias("_found"))
     left = F.col("length") - F.aggregate("_found.n", F.lit(0), lambda a, b: a + b)
     lost = store(lost.withColumn("depleted", 100 * left < least_left_percent * F.col("length")))
+    key = [*ROW_KEY, "_host"]
+    # Most documents have no common line, so their texts stay where they are.
+    some, none = split_by_partner(keyed.withColumn("_host", F.xxhash64(host_column)), lost.withColumnRenamed("host", "_host"), key)
     lost = lost.join(_last_copies(texts, lost), ["host", "copy"], "left_anti").select(*ROW_KEY, F.col("host").alias("_host"), "_found", "depleted")
-    measured = with_text_measures(keyed, text_column).withColumn("_host", F.xxhash64(host_column))
+    measured = with_text_measures(some, text_column).join(lost, key, "left").unionByName(with_text_measures(none, text_column), allowMissingColumns=True)
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated_percent * F.col("n_words"))
-    return measured.join(lost, [*ROW_KEY, "_host"], "left").withColumns({
+    return measured.withColumns({
         "base_failed": failed,
         "common_lines": F.coalesce(F.array_distinct("_found.line"), F.array().cast("array<long>")),
         "kept": ~failed & ~F.coalesce("depleted", F.lit(False)),
