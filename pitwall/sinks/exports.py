@@ -25,12 +25,21 @@ _JSON_OPTIONS = {"ignoreNullFields": "false"}
 
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str],
-                      fmt: str = "parquet", **options: str) -> None:
-    """Write ``df`` under ``path`` replacing only the partitions it contains."""
+                      fmt: str = "parquet", tasks: int | None = None, **options: str) -> None:
+    """Write ``df`` under ``path`` replacing only the partitions it contains.
+
+    Tasks move their own files to the staging folder (version 2 of Hadoop's committer), so
+    that with very many sessions this isn't left to a single thread.  Nothing is visible
+    under ``path`` before all tasks have ended.  Spark chooses the number of tasks by the
+    size of ``df``; many partitions of few rows need ``tasks``, or one task writes them all.
+    """
+    # Dealt by the columns themselves, rows that already lie so would keep Spark's number of tasks.
+    dealt = df.repartition(tasks, F.xxhash64(*partition_cols)) if tasks else df.repartition(*partition_cols)
     writer = (
-        df.repartition(*partition_cols)
+        dealt
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .option("mapreduce.fileoutputcommitter.algorithm.version", "2")
         .partitionBy(*partition_cols)
     )
     for k, v in options.items():
@@ -73,8 +82,9 @@ def season_json(table: DataFrame, fields: Sequence[Column | str],
 
 def write_reports(report: DataFrame, parquet_root: str, json_root: str) -> None:
     """Parquet report and one JSON file per session, both by session key."""
-    write_partitioned(report, parquet_root, SESSION_KEY)
-    write_partitioned(report_json(report), json_root, SESSION_KEY, fmt="text")
+    tasks = report.sparkSession.sparkContext.defaultParallelism
+    write_partitioned(report, parquet_root, SESSION_KEY, tasks=tasks)
+    write_partitioned(report_json(report), json_root, SESSION_KEY, fmt="text", tasks=tasks)
 
 
 DRIVER_JSON_FIELDS = ["DriverNumber", "Points", "Driver", "Team", "season", "series"]

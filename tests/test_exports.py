@@ -12,7 +12,7 @@ from pitwall.operators import standings as S
 from pitwall.operators.report import round_report
 from pitwall.plans.gold import write_gold
 from pitwall.sinks import exports
-from tests.fixtures import NS, golden_feed
+from tests.fixtures import NS, feed_frame, golden_feed, lap_row
 
 
 def _files(root: str, suffix: str) -> list[Path]:
@@ -61,3 +61,11 @@ def test_personal_best_in_report_is_nanoseconds(spark):
     report = round_report(C.clean_laps(golden_feed(spark)))
     best = report.where("session_type = 'R' AND round_number = 2 AND Driver = 'EEE'").first()
     assert best.PersonalBest == 94 * NS
+
+
+def test_reports_of_many_sessions_are_written_by_several_tasks(spark, tmp_path):
+    laps = [lap_row(i, round_number=i) for i in range(1, 41)]  # made-up sessions of one lap
+    exports.write_reports(round_report(C.clean_laps(feed_frame(spark, laps))), str(tmp_path / "reports"), str(tmp_path / "json"))
+    for kind in ("reports", "json"):
+        files = [f.name for f in (tmp_path / kind).rglob("part-*")]
+        assert len(files) == 40 and len({name[:10] for name in files}) > 1
