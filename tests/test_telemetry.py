@@ -162,3 +162,13 @@ def test_more_samples_make_more_tasks(spark, monkeypatch):
     assert T.sample_tasks(samples) == 20
     assert [df.rdd.getNumPartitions() for df in (T.clean_samples(samples), placed, events)] == [20, 20, 20]
     assert sorted((r.LapNumber, r.samples) for r in events.collect()) == [(1, 101), (2, 99)]
+
+
+def test_samples_of_a_car_lie_in_few_tasks(spark, monkeypatch):
+    monkeypatch.setattr(T, "SAMPLES_PER_TASK", 10)
+    one = _samples(spark, [(i * NS, 200.0, False, 0) for i in range(50)])
+    cars = one.drop("DriverNumber").crossJoin(spark.range(1, 5).withColumnRenamed("id", "DriverNumber"))
+    clean = T.clean_samples(cars.union(cars))
+    parts = clean.groupBy("DriverNumber", F.spark_partition_id().alias("task")).count().collect()
+    assert sum(r["count"] for r in parts) == 200
+    assert len(parts) <= 4 + T.sample_tasks(cars.union(cars)) - 1
